@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from dimloom.operators import profile as prof
 from dimloom.operators.dedupe import flag_duplicates as _flag_duplicates
-from dimloom.plans import hourly_star, keyed_star, lake_star, music_reports, staged_star
+from dimloom.operators.sinks import write_csv_quoted
+from dimloom.plans import hourly_star, immigration, keyed_star, lake_star, lookups, music_reports, staged_star
 from dimloom.sources.files import read_table
 from dimloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA, conform
 from dimloom.workspace import new_run_dir
@@ -265,3 +266,254 @@ def source_file_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return music_reports.preview_rows(_catalog(spark, folder), n)
+
+
+# ---------------------------------------------------------------- lookup tables
+
+
+def _events(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "event_csv")
+
+
+def _typed_events(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.typed_events(lookups.consolidate_events(_events(spark, folder), with_arrival=True))
+
+
+def consolidate_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the consolidated CSV and return what was written."""
+    path = new_run_dir(spark, "consolidate_events") + "/consolidated_events"
+    write_csv_quoted(lookups.consolidate_events(_events(spark, folder)), path)
+    return (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .schema(", ".join(f"`{c}` string" for c in lookups.CONSOLIDATED_COLUMNS))
+        .csv(path)
+        .na.fill("")
+    )
+
+
+def plays_by_session(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.plays_by_session(_typed_events(spark, folder))
+
+
+def plays_by_user_session(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.plays_by_user_session(_typed_events(spark, folder))
+
+
+def listeners_by_song(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.listeners_by_song(_typed_events(spark, folder))
+
+
+def lookup_session_item(spark: SparkSession, folder: str, session: int | None = None, item: int | None = None) -> DataFrame:
+    """Point lookup; by default the session and item written most often."""
+    table = lookups.plays_by_session(_typed_events(spark, folder))
+    if session is None or item is None:
+        busiest = (
+            _typed_events(spark, folder)
+            .groupBy("sessionId", "itemInSession")
+            .count()
+            .orderBy(F.desc("count"), "sessionId", "itemInSession")
+            .first()
+        )
+        session, item = busiest["sessionId"], busiest["itemInSession"]
+    return lookups.lookup_session_item(table, session, item)
+
+
+def lookup_session_playlist(spark: SparkSession, folder: str, user: int | None = None, session: int | None = None) -> DataFrame:
+    """Playlist of one user session; by default the longest one."""
+    table = lookups.plays_by_user_session(_typed_events(spark, folder))
+    if user is None or session is None:
+        top = table.groupBy("userId", "sessionId").count().orderBy(F.desc("count"), "userId", "sessionId").first()
+        user, session = top["userId"], top["sessionId"]
+    return lookups.lookup_session_playlist(table, user, session)
+
+
+def lookup_song_listeners(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
+    """Listeners of one title; by default the title with the most listeners."""
+    table = lookups.listeners_by_song(_typed_events(spark, folder))
+    if title is None:
+        title = table.groupBy("song").count().orderBy(F.desc("count"), "song").first()["song"]
+    return lookups.lookup_song_listeners(table, title)
+
+
+def lookup_tables_load(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "lookup_tables_load")
+    return lookups.lookup_tables_load(spark, _events(spark, folder), run)
+
+
+# ---------------------------------------------------------------- immigration
+
+
+def _imm_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return (
+        read_table(spark, folder, "immigration_records"),
+        read_table(spark, folder, "airport_codes"),
+        read_table(spark, folder, "us_city_demographics"),
+        read_table(spark, folder, "city_temperatures"),
+    )
+
+
+def clean_immigration(spark: SparkSession, folder: str) -> DataFrame:
+    return immigration.clean_immigration(read_table(spark, folder, "immigration_records"))[0]
+
+
+def clean_airports(spark: SparkSession, folder: str) -> DataFrame:
+    return immigration.clean_airports(read_table(spark, folder, "airport_codes"))
+
+
+def clean_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    return immigration.clean_demographics(read_table(spark, folder, "us_city_demographics"))
+
+
+def clean_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    return immigration.clean_temperatures(read_table(spark, folder, "city_temperatures"))
+
+
+def _model_table(spark: SparkSession, folder: str, builder: str) -> DataFrame:
+    """Build one model table, write it with its layout, return the stored rows."""
+    tables, _ = immigration.build_model(*_imm_inputs(spark, folder))
+    one = {builder: tables[builder]}
+    paths = immigration.write_model(one, new_run_dir(spark, builder))
+    return immigration.read_model(spark, one, paths)[immigration.TABLES[builder][0]]
+
+
+def immigrant_details(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "immigrant_details")
+
+
+def airline_dim(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "airline_dim")
+
+
+def trip_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "trip_fact")
+
+
+def airport_dim(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "airport_dim")
+
+
+def temperature_dim(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "temperature_dim")
+
+
+def temperature_time(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "temperature_time")
+
+
+def population_details(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "population_details")
+
+
+def demographic_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _model_table(spark, folder, "demographic_summary")
+
+
+def immigration_load(spark: SparkSession, folder: str) -> DataFrame:
+    shapes, _ = immigration.immigration_load(spark, *_imm_inputs(spark, folder), new_run_dir(spark, "immigration_load"))
+    return shapes
+
+
+def _stored_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    tables, _ = immigration.build_model(*_imm_inputs(spark, folder))
+    paths = immigration.write_model(tables, new_run_dir(spark, "immigration_model"))
+    return immigration.read_model(spark, tables, paths)
+
+
+def report_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    return immigration.report_schemas(_stored_model(spark, folder))
+
+
+def report_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    return immigration.report_shapes(_stored_model(spark, folder))
+
+
+def check_source_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from dimloom.operators.quality import check_source_counts as reconcile
+
+    rec, air, demo, temp = _imm_inputs(spark, folder)
+    return reconcile(
+        [
+            ("immigration_records", rec, "clean_immigration", immigration.clean_immigration(rec)[0]),
+            ("airport_codes", air, "clean_airports", immigration.clean_airports(air)),
+            ("us_city_demographics", demo, "clean_demographics", immigration.clean_demographics(demo)),
+            ("city_temperatures", temp, "clean_temperatures", immigration.clean_temperatures(temp)),
+        ]
+    )
+
+
+def immigration_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load cleaned arrivals month by month (the first month twice)."""
+    clean = immigration.clean_immigration(read_table(spark, folder, "immigration_records"))[0]
+    months = sorted(r[0] for r in clean.select("immig_month").distinct().collect())
+    path = new_run_dir(spark, "immigration_refresh") + "/immigrant_details"
+    order = months[:1] + months
+    for i, m in enumerate(order):
+        immigration.refresh_immigrants(spark, path, clean.where(F.col("immig_month") == m), first=(i == 0))
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- profiling
+
+RAW_TABLES = [
+    "activity_log", "event_csv", "song_files", "immigration_records",
+    "airport_codes", "us_city_demographics", "city_temperatures",
+]
+
+
+def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape of each of the seven raw tables."""
+    out = None
+    for name in RAW_TABLES:
+        part = prof.profile_shape(read_table(spark, folder, name), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def profile_columns(spark: SparkSession, folder: str, table: str = "immigration_records") -> DataFrame:
+    return prof.profile_columns(read_table(spark, folder, table))
+
+
+def profile_nulls(spark: SparkSession, folder: str, table: str = "immigration_records") -> DataFrame:
+    return prof.profile_nulls(read_table(spark, folder, table))
+
+
+def profile_numeric(spark: SparkSession, folder: str, table: str = "immigration_records") -> DataFrame:
+    return prof.profile_numeric(read_table(spark, folder, table))
+
+
+def profile_numeric_approx(spark: SparkSession, folder: str, table: str = "immigration_records") -> DataFrame:
+    return prof.profile_numeric(read_table(spark, folder, table), approximate=True)
+
+
+def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated rows of each raw table (the saved row index ignored)."""
+    out = None
+    for name in RAW_TABLES:
+        ignore = ["_c0"] if name == "immigration_records" else None
+        part = prof.profile_duplicates(read_table(spark, folder, name), name, ignore)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return _flag_duplicates(read_table(spark, folder, "airport_codes"))
+
+
+def distinct_values(spark: SparkSession, folder: str, table: str = "immigration_records", column: str = "i94port") -> DataFrame:
+    return prof.distinct_values(read_table(spark, folder, table), column)
+
+
+_TEMP_NUMERIC = ["AverageTemperature", "AverageTemperatureUncertainty"]
+_TEMP_TEXT = ["dt", "City", "Country", "Latitude", "Longitude"]
+
+
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.impute_median(read_table(spark, folder, "city_temperatures"), _TEMP_NUMERIC, _TEMP_TEXT)
+
+
+def impute_median_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.impute_median(read_table(spark, folder, "city_temperatures"), _TEMP_NUMERIC, _TEMP_TEXT, approximate=True)
