@@ -34,7 +34,7 @@ def truncate_to_width(c: Column | str, width: int) -> Column:
         F.try_validate_utf8(F.substring(raw, 1, n).cast("string"))
         for n in range(width, max(width - 4, 0), -1)
     ]
-    return F.when(F.octet_length(x) <= width, x).otherwise(F.coalesce(*cuts, F.lit("")))
+    return F.when(x.isNull() | (F.octet_length(x) <= width), x).otherwise(F.coalesce(*cuts, F.lit("")))
 
 
 def parse_user_id(c: Column | str) -> Column:
