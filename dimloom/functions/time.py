@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -20,13 +22,13 @@ def _col(c: Column | str) -> Column:
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     """Epoch milliseconds (UTC) to a zone-less timestamp, keeping milliseconds."""
-    return F.timestamp_add("MILLISECOND", _col(ms), _EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(ms), _epoch())
 
 
 def truncate_to_second(ms: Column | str) -> Column:
     """Epoch milliseconds to a zone-less timestamp floored to the whole second."""
     m = _col(ms)
-    return F.timestamp_add("MILLISECOND", m - F.pmod(m, F.lit(1000)), _EPOCH)
+    return F.timestamp_add("MILLISECOND", m - F.pmod(m, F.lit(1000)), _epoch())
 
 
 def format_timestamp(ts: Column | str) -> Column:

@@ -8,7 +8,7 @@ o AS (
          lag(level) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, log_file, artist NULLS FIRST, auth NULLS FIRST, firstName NULLS FIRST, gender NULLS FIRST, lastName NULLS FIRST, length NULLS FIRST, level NULLS FIRST, location NULLS FIRST, method NULLS FIRST, page NULLS FIRST, registration NULLS FIRST, song NULLS FIRST, status NULLS FIRST, userAgent NULLS FIRST, userId NULLS FIRST) AS prev
   FROM p WHERE user_id IS NOT NULL
 )
-SELECT user_id, arg_min(level, rn) AS first_level, arg_max(level, rn) AS last_level,
+SELECT user_id, (list(level ORDER BY rn))[1] AS first_level, (list(level ORDER BY rn DESC))[1] AS last_level,
        CAST(sum(CASE WHEN prev IS NOT NULL AND prev <> level THEN 1 ELSE 0 END) AS BIGINT) AS changes,
        count(*) AS plays
 FROM o GROUP BY user_id
