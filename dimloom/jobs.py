@@ -517,3 +517,51 @@ def impute_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_median_approx(spark: SparkSession, folder: str) -> DataFrame:
     return prof.impute_median(read_table(spark, folder, "city_temperatures"), _TEMP_NUMERIC, _TEMP_TEXT, approximate=True)
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def publish_to_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Publish the keyed star tables over JDBC and read back their row counts.
+
+    By default the target is an in-memory Derby database inside the Spark
+    JVM (no server). Keys are declared on the target tables, so the database
+    itself rejects a repeated key.
+    """
+    from dimloom.operators.sinks import execute_jdbc, write_jdbc
+
+    run = new_run_dir(spark, "publish_to_database")
+    url = url or f"jdbc:derby:memory:{run.rsplit('-', 1)[-1]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
+    cat = _catalog(spark, folder)
+    log = _log(spark, folder)
+    songs, artists = keyed_star.keyed_songs(cat), keyed_star.keyed_artists(cat)
+    tables = {
+        "songs": songs,
+        "artists": artists,
+        "users": keyed_star.keyed_users(log),
+        "time": keyed_star.keyed_time(log),
+        "songplays": keyed_star.keyed_songplays(log, songs, artists),
+    }
+    # Nullable text is CLOB: the writer binds NULL text as CLOB for this
+    # database, which it cannot store into VARCHAR. Keys stay VARCHAR.
+    types = {
+        "songs": "song_id VARCHAR(64) NOT NULL PRIMARY KEY, title CLOB, artist_id CLOB, year INTEGER, duration DOUBLE",
+        "artists": "artist_id VARCHAR(64) NOT NULL PRIMARY KEY, artist_name CLOB, artist_location CLOB, "
+        "artist_latitude DOUBLE, artist_longitude DOUBLE",
+        "users": "user_id INTEGER NOT NULL PRIMARY KEY, first_name CLOB, last_name CLOB, gender CLOB, level CLOB",
+        "time": "start_time TIMESTAMP NOT NULL PRIMARY KEY, hour INTEGER, day INTEGER, week INTEGER, month INTEGER, year INTEGER, weekday INTEGER",
+        "songplays": "songplay_id BIGINT NOT NULL PRIMARY KEY, start_time TIMESTAMP NOT NULL, user_id INTEGER NOT NULL, level CLOB, "
+        "song_id CLOB, artist_id CLOB, session_id INTEGER, location CLOB, user_agent CLOB",
+    }
+    out = []
+    for name, df in tables.items():
+        # Column names are quoted, as the JDBC writer quotes them (and some,
+        # like year and month, are reserved words in SQL databases).
+        cols = ", ".join('"' + c.strip().split(" ", 1)[0] + '" ' + c.strip().split(" ", 1)[1] for c in types[name].split(","))
+        execute_jdbc(spark, url, f"CREATE TABLE {name} ({cols})", props)
+        write_jdbc(df, url, name, props, mode="append", batch_size=1000, partitions=4)
+        back = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {name}) t", properties=props).first()[0]
+        out.append((name, int(back)))
+    return spark.createDataFrame(out, "table_name string, row_count bigint")

@@ -113,3 +113,21 @@ def write_jdbc(
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
     out.write.jdbc(url, table, mode=mode, properties=props)
+
+
+def execute_jdbc(spark: SparkSession, url: str, statement: str, properties: dict[str, str] | None = None) -> None:
+    """Run one DDL statement on the target database (for keys and constraints,
+    which the JDBC writer does not declare)."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        props.setProperty(k, v)
+    if "driver" in (properties or {}):
+        jvm.java.lang.Class.forName(properties["driver"])
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        stmt = conn.createStatement()
+        stmt.execute(statement)
+        stmt.close()
+    finally:
+        conn.close()
