@@ -91,15 +91,14 @@ def keyed_star_load(spark: SparkSession, folder: str) -> DataFrame:
 def top_songs(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     cat = _catalog(spark, folder)
     songs, artists = keyed_star.keyed_songs(cat), keyed_star.keyed_artists(cat)
-    fact = keyed_star.keyed_songplays(_log(spark, folder), songs, artists)
+    # Ranking needs the matched plays, not their sequence numbers.
+    fact = keyed_star.keyed_plays(_log(spark, folder), songs, artists)
     return music_reports.top_songs(fact, songs, artists, k)
 
 
 def plays_by_period(spark: SparkSession, folder: str, holidays: list | None = None) -> DataFrame:
-    cat = _catalog(spark, folder)
-    log = _log(spark, folder)
-    p = keyed_star._user_plays(log)
-    fact = p.select(F.col("user_id"), hourly_star.truncate_to_second("ts").alias("start_time"))
+    # Periods need each play's user and second, not its catalog match.
+    fact = keyed_star.with_start_time(keyed_star._user_plays(_log(spark, folder)))
     return music_reports.plays_by_period(fact, holidays)
 
 

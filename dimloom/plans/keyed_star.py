@@ -113,8 +113,9 @@ def song_matches(songs: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def keyed_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 1) -> DataFrame:
-    """One row per play with a user id, numbered from ``start`` in arrival order.
+def keyed_plays(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Every play with a user id, with the song and artist id of its catalog
+    match (NULL when none), not yet numbered.
 
     The catalog side is reduced to one row per match key before the join, so
     the left join keeps exactly one row per play. Spark chooses between a
@@ -123,8 +124,12 @@ def keyed_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame, start:
     p = with_start_time(_user_plays(log))
     m = song_matches(songs, artists)
     cond = (p["song"] == m["title"]) & (p["artist"] == m["artist_name"]) & (p["length"] == m["duration"])
-    joined = p.join(m, cond, "left").select(*[p[c] for c in p.columns], m["song_id"], m["artist_id"])
-    numbered = sequence_ids(joined, log_order(log), "songplay_id", start)
+    return p.join(m, cond, "left").select(*[p[c] for c in p.columns], m["song_id"], m["artist_id"])
+
+
+def keyed_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 1) -> DataFrame:
+    """One row per play with a user id, numbered from ``start`` in arrival order."""
+    numbered = sequence_ids(keyed_plays(log, songs, artists), log_order(log), "songplay_id", start)
     return numbered.select(
         "songplay_id",
         "start_time",
