@@ -81,25 +81,19 @@ def check_unique_key(tables: dict[str, DataFrame], keys: dict[str, str]) -> Data
 
 
 def check_source_counts(pairs: list[tuple[str, DataFrame, str, DataFrame]]) -> DataFrame:
-    """source_table, source_rows, target_table, target_rows, removed for each pair."""
-    parts = []
+    """source_table, source_rows, target_table, target_rows, removed for each pair.
+
+    Each side is counted by its own aggregation job; only the counts reach
+    the driver, where the one-row-per-pair report is assembled.
+    """
+    rows = []
     for sname, sdf, tname, tdf in pairs:
-        s = sdf.agg(F.count(F.lit(1)).alias("source_rows"))
-        t = tdf.agg(F.count(F.lit(1)).alias("target_rows"))
-        # Both sides are single-row aggregates; the join pairs one row with one row.
-        parts.append(
-            s.join(t, how="inner", on=F.lit(True)).select(
-                F.lit(sname).alias("source_table"),
-                "source_rows",
-                F.lit(tname).alias("target_table"),
-                "target_rows",
-                (F.col("source_rows") - F.col("target_rows")).alias("removed"),
-            )
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+        s_rows, t_rows = sdf.count(), tdf.count()
+        rows.append((sname, s_rows, tname, t_rows, s_rows - t_rows))
+    spark = pairs[0][1].sparkSession
+    return spark.createDataFrame(
+        rows, "source_table string, source_rows bigint, target_table string, target_rows bigint, removed bigint"
+    )
 
 
 def gate(report: DataFrame, passed: str = "passed", label: str = "table_name") -> DataFrame:

@@ -68,7 +68,8 @@ def scan_csv_dir(spark: SparkSession, path: str, file_column: str = "csv_file")
     """Every CSV file below ``path`` as text columns, skipping each header.
 
     Quotes are escaped by doubling, values are not trimmed and quoted fields
-    may hold newlines, so text survives unchanged.
+    may hold newlines, so text survives unchanged. An empty field is '' (the
+    format has no NULL), as a plain CSV reader returns it.
     """
     df = (
         spark.read.option("header", "true")
@@ -80,7 +81,7 @@ def scan_csv_dir(spark: SparkSession, path: str, file_column: str = "csv_file")
         .option("pathGlobFilter", "*.csv")
         .csv(path)
     )
-    return _with_file(df, file_column)
+    return _with_file(df, file_column).na.fill("", subset=df.columns)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, null_tokens: list[str] | None = None) -> DataFrame:
