@@ -167,6 +167,9 @@ def keyed_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, dat
         spark.sql(f"CREATE TABLE `{database}`.`{name}` ({cols}) USING parquet")
 
     def store(name: str, df: DataFrame) -> None:
+        # Materialise once in the shared checkpoint folder, so the checks and
+        # the write read the same rows without computing the table twice.
+        df = df.checkpoint(eager=True)
         _enforce({name: df})
         df.write.mode("append").insertInto(f"`{database}`.`{name}`")
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.numbers import parse_number
+from dimloom.operators.columns import filter_non_empty, project_positions
+from dimloom.sources.schemas import EVENT_CSV_COLUMNS
 from dimloom.operators.merge import first_by_order
 from dimloom.operators.sinks import write_clustered, write_csv_quoted
 
@@ -49,13 +51,22 @@ def arrival(events: DataFrame) -> F.Column:
     )
 
 
+# Positions, among the seventeen exported columns, of the eleven kept ones.
+CONSOLIDATED_POSITIONS = [0, 2, 3, 4, 5, 6, 7, 8, 12, 13, 16]
+
+
 def consolidate_events(events: DataFrame, with_arrival: bool = False) -> DataFrame:
-    """Rows with a non-empty artist, eleven text columns in order."""
-    kept = events.where(F.col("artist") != "")
-    cols = [F.col(c) for c in CONSOLIDATED_COLUMNS]
-    if with_arrival:
-        cols.append(arrival(kept).alias("_arrival"))
-    return kept.select(*cols)
+    """Rows with a non-empty artist, eleven text columns in order.
+
+    The export is positional, so the kept columns are taken by position among
+    the seventeen exported ones (the file name column is not one of them).
+    """
+    kept = filter_non_empty(events, "artist")
+    if not with_arrival:
+        return project_positions(kept.select(*EVENT_CSV_COLUMNS), CONSOLIDATED_POSITIONS, CONSOLIDATED_COLUMNS)
+    exported = kept.select(*EVENT_CSV_COLUMNS, arrival(kept).alias("_arrival"))
+    positions = [*CONSOLIDATED_POSITIONS, len(EVENT_CSV_COLUMNS)]
+    return project_positions(exported, positions, [*CONSOLIDATED_COLUMNS, "_arrival"])
 
 
 def typed_events(consolidated: DataFrame) -> DataFrame:
