@@ -171,8 +171,11 @@ def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    _, report, _ = staged_star.staged_checks(spark, _staged_tables(spark, folder))
-    return report
+    """NULL report of the staged star tables; only tables that pass are written."""
+    from dimloom.operators.quality import write_if_not_null
+
+    report = write_if_not_null(_staged_tables(spark, folder), staged_star.REQUIRED, new_run_dir(spark, "check_not_null"))
+    return report.drop("written")
 
 
 def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,8 +342,11 @@ def lookup_song_listeners(spark: SparkSession, folder: str, title: str | None =
 
 
 def lookup_tables_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole lookup job, with the three tables registered in a fresh database."""
     run = new_run_dir(spark, "lookup_tables_load")
-    return lookups.lookup_tables_load(spark, _events(spark, folder), run)
+    db = "lookups_" + run.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{run}/catalog'")
+    return lookups.lookup_tables_load(spark, _events(spark, folder), run, db)
 
 
 # ---------------------------------------------------------------- immigration

@@ -57,6 +57,31 @@ def check_not_null(tables: dict[str, DataFrame], required: dict[str, list[str]])
     return report.withColumn("passed", F.col("null_count") == 0)
 
 
+def write_if_not_null(
+    tables: dict[str, DataFrame], required: dict[str, list[str]], out_dir: str
+) -> DataFrame:
+    """Write each table that has no NULL in its required columns to
+    ``out_dir/<name>``; a failing table is not written. Returns the NULL
+    report with a ``written`` flag per table.
+
+    Each table is checkpointed once, so the check and the write read the
+    same rows and the table is not computed twice.
+    """
+    parts = []
+    for name, df in tables.items():
+        df = df.checkpoint(eager=True)
+        report = check_not_null({name: df}, {name: required[name]})
+        rows = report.collect()
+        ok = all(r.passed for r in rows)
+        if ok:
+            df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
+        parts.append(report.withColumn("written", F.lit(ok)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def key_text(c) -> F.Column:
     """A key value as text: integers in decimal, timestamps as 'yyyy-MM-dd HH:mm:ss'."""
     return c.cast("string")

@@ -166,3 +166,30 @@ def test_music_variants_differ_as_specified(spark):
     assert lake_fact.count() == 2 * 2 + 1
     assert {r.location for r in lake_fact.collect()} == {"", "Town"}
     assert lake_star.lake_artists(cat).count() == 2
+
+
+def test_null_check_blocks_the_write(spark, tmp_path):
+    from dimloom.operators.quality import write_if_not_null
+
+    good = spark.createDataFrame([(1, "a")], "user_id int, name string")
+    bad = spark.createDataFrame([(None, "b")], "user_id int, name string")
+    report = write_if_not_null({"users": good, "others": bad}, {"users": ["user_id"], "others": ["user_id"]}, str(tmp_path))
+    flags = {r.table_name: (r.null_count, r.written) for r in report.collect()}
+    assert flags == {"users": (0, True), "others": (1, False)}
+    assert (tmp_path / "users").exists() and not (tmp_path / "others").exists()
+
+
+def test_lookup_tables_can_be_dropped(spark, tmp_path):
+    from dimloom.plans import lookups
+
+    # Made-up event rows in the export's column order.
+    cols = ", ".join(["csv_file string"] + [f"{c} string" for c in lookups.EVENT_CSV_COLUMNS])
+    row = ["f1", "Band", "Logged In", "Ann", "F", "0", "Lee", "1.5", "free", "Town, ST", "PUT", "NextSong",
+           "1.0", "7", "Song", "200", "1000", "5"]
+    events = spark.createDataFrame([tuple(row)], cols)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS lk_test LOCATION '{tmp_path}/catalog'")
+    counts = {r.table_name: r.row_count for r in lookups.lookup_tables_load(spark, events, str(tmp_path / "out"), "lk_test").collect()}
+    assert counts == {"consolidated_events": 1, "plays_by_session": 1, "plays_by_user_session": 1, "listeners_by_song": 1}
+    assert spark.table("lk_test.plays_by_session").count() == 1
+    lookups.drop_lookup_tables(spark, "lk_test")
+    assert not spark.catalog.tableExists("plays_by_session", "lk_test")
