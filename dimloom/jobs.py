@@ -102,6 +102,18 @@ def plays_by_period(spark: SparkSession, folder: str, holidays: list | None = No
     return music_reports.plays_by_period(fact, holidays)
 
 
+def plays_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners per hour of day and level, over plays with a user id."""
+    fact = keyed_star.with_start_time(keyed_star._user_plays(_log(spark, folder)))
+    return music_reports.plays_by_hour(fact)
+
+
+def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, listeners and paid plays per day, over plays with a user id."""
+    fact = keyed_star.with_start_time(keyed_star._user_plays(_log(spark, folder)))
+    return music_reports.daily_activity(fact)
+
+
 # ---------------------------------------------------------------- lake star
 
 

@@ -49,6 +49,22 @@ def plays_by_period(fact: DataFrame, holidays: list[date] | None = None) -> Data
     )
 
 
+def plays_by_hour(fact: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per UTC hour of day and subscription level."""
+    return fact.groupBy(F.hour("start_time").alias("hour"), "level").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
+    )
+
+
+def daily_activity(fact: DataFrame) -> DataFrame:
+    """Per UTC day: plays, distinct listeners, and plays by paid listeners."""
+    return fact.groupBy(F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
+        F.count_if(F.col("level") == "paid").alias("paid_plays"),
+    )
+
+
 def listener_level_changes(log: DataFrame, segment_ms: int = 86_400_000) -> DataFrame:
     """Listeners whose level changes between consecutive plays: first and last
     level, number of changes and number of plays.

@@ -192,4 +192,4 @@ def test_lookup_tables_can_be_dropped(spark, tmp_path):
     assert counts == {"consolidated_events": 1, "plays_by_session": 1, "plays_by_user_session": 1, "listeners_by_song": 1}
     assert spark.table("lk_test.plays_by_session").count() == 1
     lookups.drop_lookup_tables(spark, "lk_test")
-    assert not spark.catalog.tableExists("plays_by_session", "lk_test")
+    assert not spark.catalog.tableExists("lk_test.plays_by_session")
