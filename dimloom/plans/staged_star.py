@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from dimloom.functions.text import parse_user_id
 from dimloom.functions.time import calendar_parts, truncate_to_second
-from dimloom.operators.ordering import sequence_ids
+from dimloom.operators.ordering import dense_ids
 from dimloom.operators.quality import check_not_empty, check_not_null, check_unique_key
 from dimloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA, conform
 from dimloom.sources.staging import apply_load_rules
@@ -95,10 +95,8 @@ def staged_songplays(staged_events: DataFrame, staged_catalog: DataFrame) -> Dat
         e["sessionId"].alias("session_id"),
         e["location"],
         e["userAgent"].alias("user_agent"),
-        e["ts"],
-        e["itemInSession"],
     )
-    numbered = sequence_ids(pairs, ["ts", "session_id", "itemInSession", "song_id"], "songplay_id", start=0)
+    numbered = dense_ids(pairs, "songplay_id", start=0)
     return numbered.select(
         "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"
     )

@@ -193,3 +193,11 @@ def test_lookup_tables_can_be_dropped(spark, tmp_path):
     assert spark.table("lk_test.plays_by_session").count() == 1
     lookups.drop_lookup_tables(spark, "lk_test")
     assert not spark.catalog.tableExists("lk_test.plays_by_session")
+
+
+def test_dense_ids_cover_every_row_once(spark):
+    from dimloom.operators.ordering import dense_ids
+
+    rows = [(1, "x")] * 2000 + [(i, "y") for i in range(300)]
+    out = dense_ids(spark.createDataFrame(rows, "k int, v string").repartition(6), "id", start=0).collect()
+    assert sorted(r.id for r in out) == list(range(len(rows)))

@@ -92,3 +92,10 @@ def test_approximate_median_fill(spark, folder):
     filled = approx.join(df.where(F.col("AverageTemperature").isNull() | F.isnan("AverageTemperature")), text, "left_semi")
     if missing:
         assert filled.select("AverageTemperature").distinct().count() == 1
+
+
+def test_staged_fact_ids_are_dense(spark, folder):
+    fact = jobs.staged_songplays(spark, folder)
+    ids = sorted(r[0] for r in fact.select("songplay_id").collect())
+    assert ids == list(range(len(ids)))
+    assert len(ids) == jobs.staged_star_load(spark, folder).where("table_name = 'songplays'").first().row_count
