@@ -41,3 +41,11 @@ def with_user_id(log: DataFrame, name: str = "user_id") -> DataFrame:
 
 def with_start_time(log: DataFrame, name: str = "start_time") -> DataFrame:
     return log.withColumn(name, truncate_to_second("ts"))
+
+
+def join_events_songs(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Inner equi-join of events to catalog records on song = title and
+    artist = artist_name, exact text. NULL matches nothing; repeated rows on
+    either side multiply. Callers pick columns through the two inputs."""
+    cond = (events["song"] == records["title"]) & (events["artist"] == records["artist_name"])
+    return events.join(records, cond, "inner")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from dimloom.functions.text import parse_user_id
 from dimloom.functions.time import calendar_parts, truncate_to_second
 from dimloom.operators.ordering import dense_ids
+from dimloom.plans.activity import join_events_songs
 from dimloom.operators.quality import check_not_empty, check_not_null, check_unique_key
 from dimloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA, conform
 from dimloom.sources.staging import apply_load_rules
@@ -86,7 +87,7 @@ def staged_songplays(staged_events: DataFrame, staged_catalog: DataFrame) -> Dat
     artist name (no page filter); ids 0..N-1."""
     e = staged_events
     s = staged_catalog.select("title", "artist_name", "song_id", "artist_id")
-    pairs = e.join(s, (e["song"] == s["title"]) & (e["artist"] == s["artist_name"]), "inner").select(
+    pairs = join_events_songs(e, s).select(
         truncate_to_second(e["ts"]).alias("start_time"),
         e["userId"].alias("user_id"),
         e["level"],
