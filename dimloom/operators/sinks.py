@@ -8,8 +8,31 @@ execution splits a partition that is too large.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Smallest partition adaptive execution may merge shuffle output into before a
+# partitioned write. At scale the merge target is set by the data volume and the
+# advisory size, so this only stops tiny writes of many partition folders from
+# being merged into a single writer task.
+WRITE_MIN_PARTITION = "16KB"
+_MIN_PARTITION_KEY = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+@contextmanager
+def _small_write_partitions(spark: SparkSession) -> Iterator[None]:
+    old = spark.conf.get(_MIN_PARTITION_KEY, None)
+    spark.conf.set(_MIN_PARTITION_KEY, WRITE_MIN_PARTITION)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(_MIN_PARTITION_KEY)
+        else:
+            spark.conf.set(_MIN_PARTITION_KEY, old)
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a Parquet dataset; by default fail if ``path`` exists."""
@@ -19,19 +42,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> str:
     """Write Parquet partitioned by ``partition_by``; by default fail if ``path`` exists."""
-    df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    with _small_write_partitions(df.sparkSession):
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
     return path
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    with _small_write_partitions(df.sparkSession):
+        (
+            df.hint("rebalance", *partition_by)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
     return path
 
 

@@ -73,3 +73,11 @@ def test_partitioned_and_clustered_layouts(spark):
     cpath = os.path.join(_tmp(), "clustered")
     write_clustered(df, cpath, ["y"], ["m"])
     assert spark.read.parquet(cpath).count() == 3
+
+
+def test_partitioned_write_restores_session_settings(spark):
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key, None)
+    df = spark.createDataFrame([(1, "a")], "y int, v string")
+    write_partitioned(df, os.path.join(_tmp(), "p"), ["y"])
+    assert spark.conf.get(key, None) == before
