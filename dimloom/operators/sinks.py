@@ -22,7 +22,10 @@ _MIN_PARTITION_KEY = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @contextmanager
-def _small_write_partitions(spark: SparkSession) -> Iterator[None]:
+def small_write_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within the block, let adaptive execution keep small shuffle partitions
+    apart before a partitioned write (see ``WRITE_MIN_PARTITION``); the
+    session's own setting is restored afterwards."""
     old = spark.conf.get(_MIN_PARTITION_KEY, None)
     spark.conf.set(_MIN_PARTITION_KEY, WRITE_MIN_PARTITION)
     try:
@@ -42,14 +45,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> str:
     """Write Parquet partitioned by ``partition_by``; by default fail if ``path`` exists."""
-    with _small_write_partitions(df.sparkSession):
+    with small_write_partitions(df.sparkSession):
         df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
     return path
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    with _small_write_partitions(df.sparkSession):
+    with small_write_partitions(df.sparkSession):
         (
             df.hint("rebalance", *partition_by)
             .write.mode("overwrite")
