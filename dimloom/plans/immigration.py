@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.functions.numbers import nan_to_null, number_text, truncate_to_int, truncate_toward_zero
+from dimloom.functions.numbers import number_text, truncate_to_int, truncate_toward_zero
 from dimloom.functions.text import split_part_text
 from dimloom.operators.keys import surrogate_key
 from dimloom.operators import profile as prof

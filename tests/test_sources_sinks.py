@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from dimloom.operators.sinks import write_clustered, write_csv_quoted, write_partitioned
 from dimloom.sources import scan_csv_dir, scan_log_json, scan_recursive, scan_song_json, stage_json_auto, stage_json_paths
-from dimloom.sources.schemas import LOG_SCHEMA
 
 
 def _tmp():
