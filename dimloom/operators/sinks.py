@@ -105,21 +105,30 @@ def append_rows(df: DataFrame, table: str) -> None:
 
 
 def reset_namespace(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Drop a database with its tables, create it again and make it current."""
+    """Drop a database with its tables, create it again and make it current.
+
+    Tables made by this library are external (their files live in per-run
+    folders), so dropping them removes catalog entries, not data.
+    """
     spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE `{database}`{loc}")
     spark.catalog.setCurrentDatabase(database)
 
 
-def create_tables(spark: SparkSession, database: str, ddl: dict[str, str]) -> None:
-    """Create each table ``name`` with its column list (Spark DDL) as Parquet."""
+def create_tables(spark: SparkSession, database: str, ddl: dict[str, str], location_root: str) -> None:
+    """Create each table ``name`` with its column list (Spark DDL) as an
+    external Parquet table at ``location_root/name``; ``location_root``
+    should be a fresh folder (see ``workspace.new_run_dir``)."""
     for name, columns in ddl.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
+            f"LOCATION '{location_root.rstrip('/')}/{name}'"
+        )
 
 
 def drop_tables(spark: SparkSession, database: str, names: list[str]) -> None:
-    """Drop each table if it exists."""
+    """Drop each table if it exists (for external tables, the catalog entry only)."""
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
 

@@ -16,6 +16,8 @@ from dimloom.functions.time import calendar_parts
 from dimloom.operators.merge import first_by_order, upsert_columns
 from dimloom.operators.ordering import sequence_ids
 from dimloom.operators.quality import QualityError, check_not_null, check_unique_key
+from dimloom.operators.sinks import create_tables, drop_tables
+from dimloom.workspace import new_run_dir
 from dimloom.plans.activity import log_order, log_order_names, plays, with_start_time, with_user_id
 
 SONGS_DDL = "song_id STRING NOT NULL, title STRING NOT NULL, artist_id STRING, year INT, duration DOUBLE NOT NULL"
@@ -161,10 +163,10 @@ def keyed_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, dat
     table_name and row_count per table.
     """
     ddl = {"songs": SONGS_DDL, "artists": ARTISTS_DDL, "users": USERS_DDL, "time": TIME_DDL, "songplays": SONGPLAYS_DDL}
-    for name in ddl:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    for name, cols in ddl.items():
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({cols}) USING parquet")
+    # Tables are external, in a fresh folder per load: dropping the previous
+    # tables removes their catalog entries and never deletes stored data.
+    drop_tables(spark, database, list(ddl))
+    create_tables(spark, database, ddl, new_run_dir(spark, f"keyed-{database}"))
 
     def store(name: str, df: DataFrame) -> None:
         # Materialise once in the shared checkpoint folder, so the checks and

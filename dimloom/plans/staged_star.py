@@ -16,10 +16,12 @@ from pyspark.sql import types as T
 from dimloom.functions.text import parse_user_id
 from dimloom.functions.time import calendar_parts, truncate_to_second
 from dimloom.operators.ordering import dense_ids
-from dimloom.plans.activity import join_events_songs
 from dimloom.operators.quality import check_not_empty, check_not_null, check_unique_key
+from dimloom.operators.sinks import create_tables, drop_tables
+from dimloom.plans.activity import join_events_songs
 from dimloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA, conform
 from dimloom.sources.staging import apply_load_rules
+from dimloom.workspace import new_run_dir
 
 # Byte widths of the text columns of the staged event table.
 EVENT_WIDTHS = {
@@ -140,10 +142,11 @@ def staged_star_load(
     ev = staging_events(log)
     sc = staging_songs(catalog)
     names = ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]
-    for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{database}`.`staging_events` ({_ddl(ev.schema)}) USING parquet")
-    spark.sql(f"CREATE TABLE `{database}`.`staging_songs` ({_ddl(sc.schema)}) USING parquet")
+    # External tables in a fresh folder per load: dropping the previous ones
+    # removes catalog entries and never deletes stored data.
+    root = new_run_dir(spark, f"staged-{database}")
+    drop_tables(spark, database, names)
+    create_tables(spark, database, {"staging_events": _ddl(ev.schema), "staging_songs": _ddl(sc.schema)}, root)
     ev.write.mode("append").insertInto(f"`{database}`.`staging_events`")
     sc.write.mode("append").insertInto(f"`{database}`.`staging_songs`")
     sev = spark.table(f"`{database}`.`staging_events`")
@@ -155,8 +158,8 @@ def staged_star_load(
         "artists": staged_artists(ssc),
         "time": staged_time(sev),
     }
+    create_tables(spark, database, {name: _ddl(df.schema) for name, df in star.items()}, root)
     for name, df in star.items():
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_ddl(df.schema)}) USING parquet")
         df.write.mode("append").insertInto(f"`{database}`.`{name}`")
     out = None
     for name in names:

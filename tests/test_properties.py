@@ -99,3 +99,17 @@ def test_staged_fact_ids_are_dense(spark, folder):
     ids = sorted(r[0] for r in fact.select("songplay_id").collect())
     assert ids == list(range(len(ids)))
     assert len(ids) == jobs.staged_star_load(spark, folder).where("table_name = 'songplays'").first().row_count
+
+
+def test_star_reload_drops_tables_but_not_data(spark, data_dir, tmp_path):
+    from dimloom.plans import keyed_star
+    from dimloom.sources.files import read_table
+
+    small = f"{data_dir}/sf0.001"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS reload_test LOCATION '{tmp_path}/db'")
+    cat, log = read_table(spark, small, "song_files"), read_table(spark, small, "activity_log")
+    first = {r.table_name: r.row_count for r in keyed_star.keyed_star_load(spark, cat, log, "reload_test").collect()}
+    location = spark.sql("DESCRIBE TABLE EXTENDED reload_test.songs").where("col_name = 'Location'").first().data_type
+    second = {r.table_name: r.row_count for r in keyed_star.keyed_star_load(spark, cat, log, "reload_test").collect()}
+    assert first == second
+    assert spark.read.parquet(location).count() == first["songs"]
