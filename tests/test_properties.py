@@ -113,3 +113,18 @@ def test_star_reload_drops_tables_but_not_data(spark, data_dir, tmp_path):
     second = {r.table_name: r.row_count for r in keyed_star.keyed_star_load(spark, cat, log, "reload_test").collect()}
     assert first == second
     assert spark.read.parquet(location).count() == first["songs"]
+
+
+@pytest.mark.parametrize("name", ["keyed_songplays", "keyed_users", "listener_level_changes", "plays_by_session", "hourly_songplays"])
+def test_results_do_not_depend_on_partition_count(spark, data_dir, name):
+    small = f"{data_dir}/sf0.001"
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "3")
+        a = sorted(getattr(jobs, name)(spark, small).collect())
+        spark.conf.set(key, "11")
+        b = sorted(getattr(jobs, name)(spark, small).collect())
+    finally:
+        spark.conf.set(key, before)
+    assert a == b
