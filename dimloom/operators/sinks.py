@@ -66,11 +66,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
 def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> str:
     """CSV with a header and every field quoted; quotes are doubled, spaces kept.
 
-    ``single_file`` coalesces to one output file: the consolidated file of a
-    lookup job is one file by definition. The rows are computed in parallel;
-    only the final write is one task.
+    ``single_file`` writes one output file: the consolidated file of a lookup
+    job is one file by definition. ``repartition(1)`` (not ``coalesce``)
+    keeps the upstream work parallel; only the final write is one task.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode("errorifexists")
         .option("header", "true")
@@ -144,9 +144,10 @@ def write_jdbc(
 ) -> None:
     """Publish a table to a relational database over JDBC, in batches per task.
 
-    ``partitions`` caps the number of concurrent connections.
+    ``partitions`` caps the number of concurrent connections; the rows are
+    still computed with full parallelism and shuffled into that many writers.
     """
-    out = df.coalesce(partitions) if partitions else df
+    out = df.repartition(partitions) if partitions else df
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
     out.write.jdbc(url, table, mode=mode, properties=props)
