@@ -19,6 +19,7 @@ from dimloom.operators import profile as prof
 from dimloom.operators.dedupe import flag_duplicates as _flag_duplicates
 from dimloom.operators.sinks import write_csv_quoted
 from dimloom.plans import hourly_star, immigration, keyed_star, lake_star, lookups, music_reports, staged_star
+from dimloom.plans.activity import with_start_time
 from dimloom.sources.files import read_table
 from dimloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA, conform
 from dimloom.workspace import new_run_dir
@@ -98,19 +99,19 @@ def top_songs(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def plays_by_period(spark: SparkSession, folder: str, holidays: list | None = None) -> DataFrame:
     # Periods need each play's user and second, not its catalog match.
-    fact = keyed_star.with_start_time(keyed_star._user_plays(_log(spark, folder)))
+    fact = with_start_time(keyed_star.user_plays(_log(spark, folder)))
     return music_reports.plays_by_period(fact, holidays)
 
 
 def plays_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Plays and listeners per hour of day and level, over plays with a user id."""
-    fact = keyed_star.with_start_time(keyed_star._user_plays(_log(spark, folder)))
+    fact = with_start_time(keyed_star.user_plays(_log(spark, folder)))
     return music_reports.plays_by_hour(fact)
 
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Plays, listeners and paid plays per day, over plays with a user id."""
-    fact = keyed_star.with_start_time(keyed_star._user_plays(_log(spark, folder)))
+    fact = with_start_time(keyed_star.user_plays(_log(spark, folder)))
     return music_reports.daily_activity(fact)
 
 

@@ -60,13 +60,14 @@ def keyed_artists(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _user_plays(log: DataFrame) -> DataFrame:
+def user_plays(log: DataFrame) -> DataFrame:
+    """Plays with a valid user id (``user_id`` added)."""
     return with_user_id(plays(log)).where(F.col("user_id").isNotNull())
 
 
 def keyed_users(log: DataFrame) -> DataFrame:
     """Attributes of each listener's first play; never updated later."""
-    firsts = first_by_order(_user_plays(log), ["user_id"], log_order(log), ["firstName", "lastName", "gender", "level"])
+    firsts = first_by_order(user_plays(log), ["user_id"], log_order(log), ["firstName", "lastName", "gender", "level"])
     return firsts.select(
         "user_id",
         F.col("firstName").alias("first_name"),
@@ -80,7 +81,7 @@ def users_level_upsert(stored: DataFrame | None, log_batch: DataFrame) -> DataFr
     """Merge a batch of log lines into a stored users table on user_id: names
     and gender keep their first values, level follows the latest play."""
     names = log_order_names(log_batch)
-    incoming = _user_plays(log_batch).select(
+    incoming = user_plays(log_batch).select(
         "user_id",
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(names)],
         F.col("firstName").alias("first_name"),
@@ -123,7 +124,7 @@ def keyed_plays(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFra
     the left join keeps exactly one row per play. Spark chooses between a
     broadcast and a shuffled join from the measured size of that side.
     """
-    p = with_start_time(_user_plays(log))
+    p = with_start_time(user_plays(log))
     m = song_matches(songs, artists)
     cond = (p["song"] == m["title"]) & (p["artist"] == m["artist_name"]) & (p["length"] == m["duration"])
     return p.join(m, cond, "left").select(*[p[c] for c in p.columns], m["song_id"], m["artist_id"])
