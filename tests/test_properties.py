@@ -128,3 +128,16 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir, name):
     finally:
         spark.conf.set(key, before)
     assert a == b
+
+
+def test_ordered_results_come_back_in_order(spark, folder):
+    playlist = [r.itemInSession for r in jobs.lookup_session_playlist(spark, folder).collect()]
+    assert playlist == sorted(playlist) and playlist
+    listeners = [r.userId for r in jobs.lookup_song_listeners(spark, folder).collect()]
+    assert listeners == sorted(listeners) and listeners
+    paths = [r.file_path for r in jobs.preview_rows(spark, folder).collect()]
+    assert paths == sorted(paths) and len(paths) == 5
+    nulls = [(-r.missing, r.column_name) for r in jobs.profile_nulls(spark, folder).collect()]
+    assert nulls == sorted(nulls)
+    ranks = [r.rank for r in jobs.top_songs(spark, folder).collect()]
+    assert ranks == list(range(1, len(ranks) + 1))
