@@ -471,7 +471,7 @@ def immigration_refresh(spark: SparkSession, folder: str) -> DataFrame:
     order = months[:1] + months
     for i, m in enumerate(order):
         immigration.refresh_immigrants(spark, path, clean.where(F.col("immig_month") == m), first=(i == 0))
-    return spark.read.parquet(path)
+    return immigration.read_immigrants(spark, path)
 
 
 # ---------------------------------------------------------------- profiling

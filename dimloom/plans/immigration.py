@@ -279,6 +279,9 @@ def immigration_load(
     return shapes, reports
 
 
+ROW_KEY = "_row_key"
+
+
 def refresh_immigrants(spark: SparkSession, table_path: str, batch: DataFrame, first: bool) -> None:
     """Append to the traveller table at ``table_path`` the batch's rows that
     differ from every stored row and from each other (NULL equal to NULL).
@@ -286,14 +289,35 @@ def refresh_immigrants(spark: SparkSession, table_path: str, batch: DataFrame, f
     The table is append-only: new ids start above the stored maximum, so
     stored rows and their ids never change, and reloading a batch adds
     nothing. ``first`` creates the table.
+
+    Each stored row keeps a 64-bit hash of its ten columns (``_row_key``).
+    A batch is first anti-joined with the stored keys alone, so the stored
+    side contributes one long per row to the shuffle instead of ten columns.
+    Only batch rows whose key is already stored (a true repeat or a hash
+    collision) are compared column by column, against the stored rows with
+    those keys.
     """
-    rows = batch.select(*IMMIGRANT_COLUMNS).distinct()
+    rows = batch.select(*IMMIGRANT_COLUMNS).distinct().withColumn(
+        ROW_KEY, F.xxhash64(*[F.col(c) for c in IMMIGRANT_COLUMNS])
+    )
     if first:
         base = 0
+        fresh = rows
     else:
         stored = spark.read.parquet(table_path)
-        cond = [rows[c].eqNullSafe(stored[c]) for c in IMMIGRANT_COLUMNS]
-        rows = rows.join(stored.select(*IMMIGRANT_COLUMNS), cond, "left_anti")
+        keys = stored.select(ROW_KEY)
+        unseen = rows.join(keys, ROW_KEY, "left_anti")
+        seen = rows.join(keys, ROW_KEY, "left_semi")
+        same_key = stored.join(seen.select(ROW_KEY), ROW_KEY, "left_semi").select(*IMMIGRANT_COLUMNS, ROW_KEY)
+        cond = [seen[ROW_KEY] == same_key[ROW_KEY]] + [seen[c].eqNullSafe(same_key[c]) for c in IMMIGRANT_COLUMNS]
+        fresh = unseen.unionByName(seen.join(same_key, cond, "left_anti"))
         base = stored.agg(F.coalesce(F.max("immigrant_id") + 1, F.lit(0))).first()[0]
-    fresh = rows.withColumn("immigrant_id", F.lit(base).cast("long") + F.monotonically_increasing_id())
-    fresh.write.mode("errorifexists" if first else "append").parquet(table_path)
+    fresh = fresh.withColumn("immigrant_id", F.lit(base).cast("long") + F.monotonically_increasing_id())
+    fresh.select(*IMMIGRANT_COLUMNS, "immigrant_id", ROW_KEY).write.mode("errorifexists" if first else "append").parquet(
+        table_path
+    )
+
+
+def read_immigrants(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored traveller table, without its row hash."""
+    return spark.read.parquet(table_path).drop(ROW_KEY)

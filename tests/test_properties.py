@@ -55,10 +55,10 @@ def test_refresh_keeps_stored_ids(spark, folder, tmp_path):
     path = os.path.join(str(tmp_path), "travellers")
     first = clean.where(F.col("immig_month") <= 6)
     immigration.refresh_immigrants(spark, path, first, first=True)
-    before = sorted(spark.read.parquet(path).collect())
+    before = sorted(immigration.read_immigrants(spark, path).collect())
     immigration.refresh_immigrants(spark, path, clean, first=False)
     immigration.refresh_immigrants(spark, path, clean, first=False)
-    after = spark.read.parquet(path)
+    after = immigration.read_immigrants(spark, path)
     assert set(before) <= set(after.collect())
     assert after.count() == clean.select(*immigration.IMMIGRANT_COLUMNS).distinct().count()
 
@@ -141,3 +141,23 @@ def test_ordered_results_come_back_in_order(spark, folder):
     assert nulls == sorted(nulls)
     ranks = [r.rank for r in jobs.top_songs(spark, folder).collect()]
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_refresh_separates_rows_that_share_a_hash(spark, tmp_path):
+    # Two made-up travellers with gender and occupation swapped between a value
+    # and NULL: the row hash skips NULLs, so both hash alike; both must be stored.
+    cols = ", ".join(f"{c} {t}" for c, t in [
+        ("city_code", "int"), ("country_code", "int"), ("age", "int"), ("gender", "string"), ("occupation", "string"),
+        ("birth_year", "int"), ("date_to_stay", "string"), ("INSnum", "string"), ("admission_number", "bigint"),
+        ("admission_class", "string")])
+    a = spark.createDataFrame([(1, 2, 30, "F", None, 1986, "x", "n", 5, "B2")], cols)
+    b = spark.createDataFrame([(1, 2, 30, None, "F", 1986, "x", "n", 5, "B2")], cols)
+    key = F.xxhash64(*[F.col(c) for c in immigration.IMMIGRANT_COLUMNS])
+    assert a.select(key).first()[0] == b.select(key).first()[0]
+    path = str(tmp_path / "t")
+    immigration.refresh_immigrants(spark, path, a, first=True)
+    immigration.refresh_immigrants(spark, path, b, first=False)
+    immigration.refresh_immigrants(spark, path, a.unionByName(b), first=False)
+    out = immigration.read_immigrants(spark, path)
+    assert out.count() == 2
+    assert out.select("immigrant_id").distinct().count() == 2
