@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dimloom.operators import profile as prof
 from dimloom.operators.dedupe import flag_duplicates as _flag_duplicates
-from dimloom.operators.sinks import write_csv_quoted
+from dimloom.operators.sinks import write_clustered, write_csv_quoted, write_parquet, write_partitioned
 from dimloom.plans import hourly_star, immigration, keyed_star, lake_star, lookups, music_reports, staged_star
 from dimloom.plans.activity import with_start_time
 from dimloom.sources.files import read_table
@@ -29,6 +29,29 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "activity_log")
 
 
+def _store(
+    spark: SparkSession,
+    name: str,
+    df: DataFrame,
+    partition_by: list[str] | None = None,
+    clustered: tuple[list[str], list[str]] | None = None,
+) -> DataFrame:
+    """Write a job's table to a fresh folder (never overwriting) with its
+    layout, then return the stored rows in the table's column order and types.
+
+    ``partition_by`` gives Parquet partition folders; ``clustered`` gives
+    (partition key, clustering key) for a key-sorted lookup layout.
+    """
+    path = f"{new_run_dir(spark, name)}/{name}"
+    if clustered:
+        write_clustered(df, path, *clustered)
+    elif partition_by:
+        write_partitioned(df, path, partition_by)
+    else:
+        write_parquet(df, path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "song_files")
 
@@ -37,11 +60,11 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_songs(spark: SparkSession, folder: str) -> DataFrame:
-    return keyed_star.keyed_songs(_catalog(spark, folder))
+    return _store(spark, "songs", keyed_star.keyed_songs(_catalog(spark, folder)))
 
 
 def keyed_artists(spark: SparkSession, folder: str) -> DataFrame:
-    return keyed_star.keyed_artists(_catalog(spark, folder))
+    return _store(spark, "artists", keyed_star.keyed_artists(_catalog(spark, folder)))
 
 
 def keyed_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +76,9 @@ def keyed_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_songplays(spark: SparkSession, folder: str) -> DataFrame:
-    cat = _catalog(spark, folder)
-    return keyed_star.keyed_songplays(_log(spark, folder), keyed_star.keyed_songs(cat), keyed_star.keyed_artists(cat))
+    """Stores songs and artists first, then the fact matched against them."""
+    songs, artists = keyed_songs(spark, folder), keyed_artists(spark, folder)
+    return _store(spark, "songplays", keyed_star.keyed_songplays(_log(spark, folder), songs, artists))
 
 
 def users_level_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,34 +143,35 @@ def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake_songs(spark: SparkSession, folder: str) -> DataFrame:
-    return lake_star.lake_songs(_catalog(spark, folder))
+    return _store(spark, "songs", lake_star.lake_songs(_catalog(spark, folder)), lake_star.LAYOUT["songs"])
 
 
 def lake_artists(spark: SparkSession, folder: str) -> DataFrame:
-    return lake_star.lake_artists(_catalog(spark, folder))
+    return _store(spark, "artists", lake_star.lake_artists(_catalog(spark, folder)))
 
 
 def lake_users(spark: SparkSession, folder: str) -> DataFrame:
-    return lake_star.lake_users(_log(spark, folder))
+    return _store(spark, "users", lake_star.lake_users(_log(spark, folder)))
 
 
 def lake_time(spark: SparkSession, folder: str) -> DataFrame:
-    return lake_star.lake_time(_log(spark, folder))
+    return _store(spark, "time", lake_star.lake_time(_log(spark, folder)), lake_star.LAYOUT["time"])
 
 
 def lake_songplays(spark: SparkSession, folder: str) -> DataFrame:
-    return lake_star.lake_songplays(_log(spark, folder), _catalog(spark, folder))
+    fact = lake_star.lake_songplays(_log(spark, folder), _catalog(spark, folder))
+    return _store(spark, "songplays", fact, lake_star.LAYOUT["songplays"])
 
 
 # ---------------------------------------------------------------- staged star
 
 
 def staging_events(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_star.staging_events(_log(spark, folder))
+    return _store(spark, "staging_events", staged_star.staging_events(_log(spark, folder)))
 
 
 def staging_songs(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_star.staging_songs(_catalog(spark, folder))
+    return _store(spark, "staging_songs", staged_star.staging_songs(_catalog(spark, folder)))
 
 
 def staged_songs(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +233,11 @@ def staged_star_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_songplays(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly_star.hourly_songplays(_log(spark, folder), _catalog(spark, folder))
+    """Appends the plays whose playid is not stored yet to an hour-partitioned fact."""
+    path = f"{new_run_dir(spark, 'hourly_songplays')}/songplays"
+    fact = hourly_star.hourly_songplays(_log(spark, folder), _catalog(spark, folder))
+    hourly_star.append_new_by_hour(spark, fact, path, "playid", exists=False)
+    return spark.read.parquet(path).select(*hourly_star.SONGPLAY_COLUMNS)
 
 
 def hourly_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,11 +245,17 @@ def hourly_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_songs(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly_star.hourly_songs(_catalog(spark, folder))
+    """Inserts new song ids into an empty stored table, keeping stored rows."""
+    empty = spark.createDataFrame([], hourly_star.EMPTY_TABLES["songs"])
+    songs = hourly_star.load_new_keys(empty, hourly_star.hourly_songs(_catalog(spark, folder)), "songid")
+    return _store(spark, "songs", songs)
 
 
 def hourly_artists(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly_star.hourly_artists(_catalog(spark, folder))
+    """Inserts new artist ids into an empty stored table, keeping stored rows."""
+    empty = spark.createDataFrame([], hourly_star.EMPTY_TABLES["artists"])
+    artists = hourly_star.load_new_keys(empty, hourly_star.hourly_artists(_catalog(spark, folder)), "artistid")
+    return _store(spark, "artists", artists)
 
 
 def hourly_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,20 +346,26 @@ def consolidate_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plays_by_session(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.plays_by_session(_typed_events(spark, folder))
+    """Stored sorted by session then item, for key lookups."""
+    table = lookups.plays_by_session(_typed_events(spark, folder))
+    return _store(spark, "plays_by_session", table, clustered=lookups.LAYOUTS["plays_by_session"])
 
 
 def plays_by_user_session(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.plays_by_user_session(_typed_events(spark, folder))
+    """Stored range-partitioned by user and session, sorted by item."""
+    table = lookups.plays_by_user_session(_typed_events(spark, folder))
+    return _store(spark, "plays_by_user_session", table, clustered=lookups.LAYOUTS["plays_by_user_session"])
 
 
 def listeners_by_song(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.listeners_by_song(_typed_events(spark, folder))
+    """Stored range-partitioned by song, sorted by user id."""
+    table = lookups.listeners_by_song(_typed_events(spark, folder))
+    return _store(spark, "listeners_by_song", table, clustered=lookups.LAYOUTS["listeners_by_song"])
 
 
 def lookup_session_item(spark: SparkSession, folder: str, session: int | None = None, item: int | None = None) -> DataFrame:
-    """Point lookup; by default the session and item written most often."""
-    table = lookups.plays_by_session(_typed_events(spark, folder))
+    """Point lookup on the stored table; by default the session and item written most often."""
+    table = plays_by_session(spark, folder)
     if session is None or item is None:
         busiest = (
             _typed_events(spark, folder)
@@ -338,8 +379,8 @@ def lookup_session_item(spark: SparkSession, folder: str, session: int | None =
 
 
 def lookup_session_playlist(spark: SparkSession, folder: str, user: int | None = None, session: int | None = None) -> DataFrame:
-    """Playlist of one user session; by default the longest one."""
-    table = lookups.plays_by_user_session(_typed_events(spark, folder))
+    """Playlist of one user session from the stored table; by default the longest one."""
+    table = plays_by_user_session(spark, folder)
     if user is None or session is None:
         top = table.groupBy("userId", "sessionId").count().orderBy(F.desc("count"), "userId", "sessionId").first()
         user, session = top["userId"], top["sessionId"]
@@ -347,8 +388,8 @@ def lookup_session_playlist(spark: SparkSession, folder: str, user: int | None =
 
 
 def lookup_song_listeners(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
-    """Listeners of one title; by default the title with the most listeners."""
-    table = lookups.listeners_by_song(_typed_events(spark, folder))
+    """Listeners of one title from the stored table; by default the title with the most listeners."""
+    table = listeners_by_song(spark, folder)
     if title is None:
         title = table.groupBy("song").count().orderBy(F.desc("count"), "song").first()["song"]
     return lookups.lookup_song_listeners(table, title)
