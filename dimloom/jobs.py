@@ -233,11 +233,14 @@ def staged_star_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_songplays(spark: SparkSession, folder: str) -> DataFrame:
-    """Appends the plays whose playid is not stored yet to an hour-partitioned fact."""
-    path = f"{new_run_dir(spark, 'hourly_songplays')}/songplays"
-    fact = hourly_star.hourly_songplays(_log(spark, folder), _catalog(spark, folder))
-    hourly_star.append_new_by_hour(spark, fact, path, "playid", exists=False)
-    return spark.read.parquet(path).select(*hourly_star.SONGPLAY_COLUMNS)
+    """Stores the plays whose playid is not stored yet (here: an empty table).
+
+    The hour-partitioned layout that lets repeated hourly runs read only the
+    hours they touch belongs to ``hourly_star_load`` and ``hourly_backfill``.
+    """
+    empty = spark.createDataFrame([], hourly_star.EMPTY_TABLES["songplays"])
+    fact = hourly_star.load_songplays(empty, _log(spark, folder), _catalog(spark, folder))
+    return _store(spark, "songplays", fact)
 
 
 def hourly_users(spark: SparkSession, folder: str) -> DataFrame:
