@@ -80,3 +80,29 @@ def test_partitioned_write_restores_session_settings(spark):
     df = spark.createDataFrame([(1, "a")], "y int, v string")
     write_partitioned(df, os.path.join(_tmp(), "p"), ["y"])
     assert spark.conf.get(key, None) == before
+
+
+def test_na_is_a_value_unless_named_a_null_token(spark):
+    from dimloom.sources.files import scan_csv_delimited, scan_csv_inferred
+
+    root = _tmp()
+    with open(os.path.join(root, "airports.csv"), "w") as fh:
+        fh.write("ident,continent,elevation_ft\nA1,NA,10\nA2,EU,\n")
+    plain = {r.ident: r.continent for r in scan_csv_inferred(spark, os.path.join(root, "airports.csv")).collect()}
+    assert plain == {"A1": "NA", "A2": "EU"}
+    lossy = {r.ident: r.continent for r in scan_csv_inferred(spark, os.path.join(root, "airports.csv"), ["NA"]).collect()}
+    assert lossy == {"A1": None, "A2": "EU"}
+    with open(os.path.join(root, "cities.csv"), "w") as fh:
+        fh.write("City;Median Age;Count\nAlba;33.8;120\n")
+    row = scan_csv_delimited(spark, os.path.join(root, "cities.csv")).first()
+    assert (row["City"], row["Median Age"], row["Count"]) == ("Alba", 33.8, 120)
+
+
+def test_publish_to_an_in_process_database(spark, data_dir):
+    from dimloom import jobs
+
+    small = f"{data_dir}/sf0.001"
+    published = {r.table_name: r.row_count for r in jobs.publish_to_database(spark, small).collect()}
+    assert published["songs"] == jobs.keyed_songs(spark, small).count()
+    assert published["songplays"] == jobs.keyed_songplays(spark, small).count()
+    assert published["users"] == jobs.keyed_users(spark, small).count()
