@@ -161,3 +161,18 @@ def test_refresh_separates_rows_that_share_a_hash(spark, tmp_path):
     out = immigration.read_immigrants(spark, path)
     assert out.count() == 2
     assert out.select("immigrant_id").distinct().count() == 2
+
+
+def test_ordered_batches_equal_one_load(spark, data_dir):
+    from dimloom.plans import hourly_star, keyed_star
+
+    log = spark.read.parquet(f"{data_dir}/sf0.001/activity_log.parquet")
+    cut = log.approxQuantile("ts", [0.5], 0.0)[0]
+    early, late = log.where(F.col("ts") < cut), log.where(F.col("ts") >= cut)
+    empty = spark.createDataFrame([], hourly_star.EMPTY_TABLES["users"])
+    batched = hourly_star.load_users(spark.createDataFrame(hourly_star.load_users(empty, early).collect(), empty.schema), late)
+    assert sorted(batched.collect()) == sorted(hourly_star.hourly_users(log).collect())
+    stored = keyed_star.users_level_upsert(None, early)
+    stored = spark.createDataFrame(stored.collect(), stored.schema)
+    merged = keyed_star.users_level_upsert(stored, late)
+    assert sorted(merged.collect()) == sorted(keyed_star.users_level_upsert(None, log).collect())
