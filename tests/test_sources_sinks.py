@@ -106,3 +106,17 @@ def test_publish_to_an_in_process_database(spark, data_dir):
     assert published["songs"] == jobs.keyed_songs(spark, small).count()
     assert published["songplays"] == jobs.keyed_songplays(spark, small).count()
     assert published["users"] == jobs.keyed_users(spark, small).count()
+
+
+def test_json_documents_and_inferred_lines(spark):
+    from dimloom.sources.files import scan_json_documents, scan_json_inferred
+
+    root = _tmp()
+    with open(os.path.join(root, "song.json"), "w") as fh:
+        json.dump({"song_id": "SO1", "duration": 218.93179, "year": 0}, fh, indent=2)
+    doc = scan_json_documents(spark, os.path.join(root, "song.json")).collect()
+    assert len(doc) == 1 and doc[0].song_id == "SO1" and doc[0].duration == 218.93179
+    with open(os.path.join(root, "log.json"), "w") as fh:
+        fh.write('{"ts": 1, "page": "NextSong"}\n{"ts": 2, "page": "Home"}\n')
+    lines = scan_json_inferred(spark, os.path.join(root, "log.json"))
+    assert dict(lines.dtypes)["ts"] == "bigint" and lines.count() == 2
