@@ -164,3 +164,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
     )
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each group of near duplicates, with its own columns; documents without an id all stay.
+
+    The one with the smallest id stays. Ids are taken to be unique: rows that share
+    the smallest id of a group all stay.
+    """
+    groups = near_duplicates(documents, shingle_words, max_bits)
+    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return documents.join(dropped, "doc_id", "left_anti").select(*(f"`{c}`" for c in documents.columns))
