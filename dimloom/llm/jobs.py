@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimloom.llm import bpe, packing, quality_rules, secret_scan, simhash, suffix_dedup
+from dimloom.llm import bpe, embedding_dedup, language_model, packing, quality_rules, secret_scan, simhash, suffix_dedup, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +50,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and group of near duplicates of every document."""
     return simhash.near_duplicates(_documents(spark, folder))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings of the same label."""
+    return embedding_dedup.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, by a model trained on four fifths of the labels."""
+    return toxicity.held_out_scores(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, by a model of six sevenths of them."""
+    return language_model.held_out_likelihood(_documents(spark, folder))
