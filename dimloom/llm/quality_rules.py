@@ -142,5 +142,12 @@ def quality_report(documents: DataFrame, policy: Policy = TRAINING) -> DataFrame
 
 
 def keep_good(documents: DataFrame, policy: Policy = TRAINING) -> DataFrame:
-    """The documents that meet the base policy and ``policy``, with their own columns."""
-    return ledger(documents).where(passes(BASE) & passes(policy)).select(*(f"`{c}`" for c in documents.columns))
+    """The documents that meet the base policy and ``policy``, with their own columns.
+
+    The run reports how many documents it read and kept as the observed metrics
+    ``quality_rules``. Observing also keeps the filter above the ledger, which would
+    otherwise be worked out again for each rule.
+    """
+    good = passes(BASE) & passes(policy)
+    counted = ledger(documents).observe("quality_rules", F.count("*").alias("read"), F.count_if(good).alias("kept"))
+    return counted.where(good).select(*(f"`{c}`" for c in documents.columns))

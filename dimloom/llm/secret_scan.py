@@ -120,7 +120,8 @@ def false_find_limits(documents: DataFrame) -> list[float]:
     The candidates of all documents are counted by range and by tenths of the
     logarithm of their p-value; at most a few hundred counts reach the driver.
     """
-    each = _candidates(documents).select(F.explode("_candidates").alias("c"))
+    # The outer form keeps texts without candidates, as a filter on them would work out the candidates twice.
+    each = _candidates(documents).select(F.explode_outer("_candidates").alias("c"))
     ranges = sum((F.col("c.length") >= n).cast("int") for n in LENGTHS) - 1
     steps = F.least(F.floor(-10 * F.log10("c.p")), F.lit(300)).cast("int")
     counts = each.groupBy(ranges.alias("range"), steps.alias("step")).count().collect()
