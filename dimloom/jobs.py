@@ -82,15 +82,24 @@ def keyed_songplays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_level_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the log into the users table one event month at a time."""
+    """Merge the log into the users table one event month at a time.
+
+    Months are ranges of ``ts``, so that a batch reads only its own part of the log.
+    """
     log = _log(spark, folder)
     t = F.timestamp_add("MILLISECOND", F.col("ts"), F.lit("1970-01-01").cast("timestamp_ntz"))
     month = F.year(t) * 100 + F.month(t)
     months = sorted(r[0] for r in log.select(month.alias("m")).distinct().collect())
+    if not months:
+        return keyed_star.users_level_upsert(None, log)
     stored = None
     run = new_run_dir(spark, "users_level_upsert")
     for i, m in enumerate(months):
-        merged = keyed_star.users_level_upsert(stored, log.where(month == m))
+        year, number = divmod(m - 1, 100)
+        first, after = (
+            int(datetime(year + n // 12, n % 12 + 1, 1, tzinfo=timezone.utc).timestamp() * 1000) for n in (number, number + 1)
+        )
+        merged = keyed_star.users_level_upsert(stored, log.where((F.col("ts") >= first) & (F.col("ts") < after)))
         path = f"{run}/v{i}"
         merged.write.parquet(path)
         stored = spark.read.parquet(path)
@@ -335,7 +344,7 @@ def _typed_events(spark: SparkSession, folder: str) -> DataFrame:
 def consolidate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write the consolidated CSV and return what was written."""
     path = new_run_dir(spark, "consolidate_events") + "/consolidated_events"
-    write_csv_quoted(lookups.consolidate_events(_events(spark, folder)), path)
+    write_csv_quoted(lookups.consolidate_events(_events(spark, folder)), path, single_file=False)
     return (
         spark.read.option("header", "true")
         .option("escape", '"')

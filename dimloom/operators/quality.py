@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
 class QualityError(ValueError):
-    """A quality gate failed; the message names the failing tables."""
+    """A quality gate failed; the message names the failing tables and ``report`` holds all rows of the report."""
+
+    def __init__(self, message: str, report: list[Row]):
+        super().__init__(message)
+        self.report = report
 
 
 def check_not_empty(spark: SparkSession, tables: dict[str, DataFrame | Callable[[], DataFrame]]) -> DataFrame:
@@ -126,5 +130,5 @@ def gate(report: DataFrame, passed: str = "passed", label: str = "table_name") -
     rows = report.collect()
     failing = [r[label] for r in rows if not r[passed]]
     if failing:
-        raise QualityError(f"quality check failed for: {', '.join(map(str, failing))}")
+        raise QualityError(f"quality check failed for: {', '.join(map(str, failing))}", rows)
     return report.sparkSession.createDataFrame(rows, report.schema)

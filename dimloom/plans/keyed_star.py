@@ -149,10 +149,10 @@ def keyed_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame, start:
 def _enforce(tables: dict[str, DataFrame]) -> None:
     nulls = check_not_null(tables, {k: v for k, v in REQUIRED.items() if k in tables}).where(~F.col("passed")).collect()
     if nulls:
-        raise QualityError("NULL in required columns: " + ", ".join(f"{r.table_name}.{r.column_name}" for r in nulls))
+        raise QualityError("NULL in required columns: " + ", ".join(f"{r.table_name}.{r.column_name}" for r in nulls), nulls)
     dups = check_unique_key(tables, {k: v for k, v in KEYS.items() if k in tables}).limit(1).collect()
     if dups:
-        raise QualityError(f"repeated key in {dups[0].table_name}: {dups[0].key_value}")
+        raise QualityError(f"repeated key in {dups[0].table_name}: {dups[0].key_value}", dups)
 
 
 def keyed_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, database: str) -> DataFrame:

@@ -127,14 +127,14 @@ def lookup_tables_load(spark: SparkSession, events: DataFrame, out_dir: str, dat
     lookup tables (optionally registered in ``database``); return row counts."""
     base = out_dir.rstrip("/")
     consolidated = consolidate_events(events, with_arrival=True).checkpoint(eager=True)
-    write_csv_quoted(consolidated.drop("_arrival"), f"{base}/consolidated_events")
+    write_csv_quoted(consolidated.drop("_arrival"), f"{base}/consolidated_events", single_file=False)
     typed = typed_events(consolidated)
     builders = {
         "plays_by_session": plays_by_session,
         "plays_by_user_session": plays_by_user_session,
         "listeners_by_song": listeners_by_song,
     }
-    counts = [("consolidated_events", spark.read.option("header", "true").csv(f"{base}/consolidated_events"))]
+    counts = [("consolidated_events", consolidated)]
     for name, build in builders.items():
         part_key, clustering = LAYOUTS[name]
         path = f"{base}/{name}"

@@ -81,6 +81,6 @@ def _cast_text(f: T.StructField):
     if isinstance(f.dataType, T.StringType):
         return c.alias(f.name)
     if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-        # '12', '12.0' and ' 12 ' all load as 12; other text is NULL.
-        return c.try_cast("double").try_cast(f.dataType).alias(f.name)
+        # '12', '12.0' and ' 12 ' all load as 12; other text is NULL. A double would round large numbers.
+        return F.coalesce(c.try_cast(f.dataType), c.try_cast("decimal(38,10)").try_cast(f.dataType)).alias(f.name)
     return c.try_cast(f.dataType).alias(f.name)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from dimloom.operators.merge import first_by_order
 from dimloom.plans import lookups
 from dimloom.sources.schemas import EVENT_CSV_COLUMNS
+from dimloom.streaming.log_stream import ANY_AGE
 
 KEY = ["sessionId", "itemInSession"]
 TABLE_COLUMNS = ["sessionId", "itemInSession", "artist", "song", "length"]
@@ -57,6 +58,7 @@ def stream_plays_by_session(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", ANY_AGE)
         .csv(landing)
         .na.fill("", EVENT_CSV_COLUMNS)
     )
