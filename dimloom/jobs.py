@@ -110,15 +110,35 @@ def listener_level_changes(spark: SparkSession, folder: str) -> DataFrame:
     return music_reports.listener_level_changes(_log(spark, folder))
 
 
+def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of each listener's subscription levels."""
+    return music_reports.users_level_history(_log(spark, folder))
+
+
+def related_songs(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The songs heard most often in the same sessions as each song."""
+    cat = _catalog(spark, folder)
+    fact = keyed_star.keyed_plays(_log(spark, folder), keyed_star.keyed_songs(cat), keyed_star.keyed_artists(cat))
+    return music_reports.related_songs(fact.withColumnRenamed("sessionId", "session_id"), n)
+
+
+def repair_songplay_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Find songs for plays that missed the catalog by spelling, and store the fact with them filled in."""
+    cat = _catalog(spark, folder)
+    songs, artists = keyed_star.keyed_songs(cat), keyed_star.keyed_artists(cat)
+    numbered = _store(spark, "numbered_plays", keyed_star.numbered_plays(_log(spark, folder), songs, artists))
+    repairs = _store(spark, "repairs", keyed_star.repair_matches(numbered.where(F.col("song_id").isNull()), cat, songs))
+    _store(spark, "songplays", keyed_star.fill_matches(keyed_star.fact_columns(numbered), repairs))
+    return repairs
+
+
 def keyed_star_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole keyed-star job into a fresh database; run twice to show a rerun
-    leaves the same tables."""
+    """Whole keyed-star job into a fresh database."""
     run = new_run_dir(spark, "keyed_star_load")
     db = "keyed_" + run.rsplit("-", 1)[-1]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{run}'")
     catalog = conform(_catalog(spark, folder), SONG_SCHEMA, keep=["file_path"])
     log = conform(_log(spark, folder), LOG_SCHEMA, keep=["log_file"])
-    keyed_star.keyed_star_load(spark, catalog, log, db)
     return keyed_star.keyed_star_load(spark, catalog, log, db)
 
 
@@ -253,7 +273,9 @@ def hourly_songplays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_users(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly_star.hourly_users(_log(spark, folder))
+    """Replaces the stored rows of listeners who played (here: in an empty table)."""
+    empty = spark.createDataFrame([], hourly_star.EMPTY_TABLES["users"])
+    return _store(spark, "users", hourly_star.load_users(empty, _log(spark, folder)))
 
 
 def hourly_songs(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,9 +297,9 @@ def hourly_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_star_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Two runs over the same input: the second adds no rows."""
+    """One run of the hourly job over the whole log."""
     run = new_run_dir(spark, "hourly_star_load")
-    return hourly_star.hourly_star_load(spark, _log(spark, folder), _catalog(spark, folder), run, runs=2)
+    return hourly_star.hourly_star_load(spark, _log(spark, folder), _catalog(spark, folder), run)
 
 
 def hourly_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,6 +307,8 @@ def hourly_backfill(spark: SparkSession, folder: str) -> DataFrame:
     half first, so some hours are loaded twice and out of order."""
     log = _log(spark, folder)
     bounds = log.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "hour_start timestamp_ntz, plays bigint")
     hour = 3_600_000
     lo = datetime.fromtimestamp((bounds["lo"] // hour) * hour / 1000, tz=timezone.utc)
     hi = datetime.fromtimestamp((bounds["hi"] // hour + 1) * hour / 1000, tz=timezone.utc)
@@ -428,7 +452,10 @@ def _imm_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
 
 
 def clean_immigration(spark: SparkSession, folder: str) -> DataFrame:
-    return immigration.clean_immigration(read_table(spark, folder, "immigration_records"))[0]
+    """Cleaned arrivals; rows without a required code are stored apart."""
+    clean, rejected = immigration.clean_immigration(read_table(spark, folder, "immigration_records"))
+    _store(spark, "rejected_arrivals", rejected)
+    return clean
 
 
 def clean_airports(spark: SparkSession, folder: str) -> DataFrame:
@@ -483,6 +510,13 @@ def demographic_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _model_table(spark, folder, "demographic_summary")
 
 
+def arrivals_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals per destination state, against the residents of its cities."""
+    return immigration.arrivals_by_state(
+        read_table(spark, folder, "immigration_records"), read_table(spark, folder, "us_city_demographics")
+    )
+
+
 def immigration_load(spark: SparkSession, folder: str) -> DataFrame:
     shapes, _ = immigration.immigration_load(spark, *_imm_inputs(spark, folder), new_run_dir(spark, "immigration_load"))
     return shapes
@@ -535,10 +569,10 @@ RAW_TABLES = [
 ]
 
 
-def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
-    """Shape of each of the seven raw tables."""
+def profile_shape(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Shape of one raw table, by default of each."""
     out = None
-    for name in RAW_TABLES:
+    for name in [table] if table else RAW_TABLES:
         part = prof.profile_shape(read_table(spark, folder, name), name)
         out = part if out is None else out.unionByName(part)
     return out
@@ -560,10 +594,10 @@ def profile_numeric_approx(spark: SparkSession, folder: str, table: str = "immig
     return prof.profile_numeric(read_table(spark, folder, table), approximate=True)
 
 
-def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated rows of each raw table (the saved row index ignored)."""
+def profile_duplicates(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Repeated rows of one raw table, by default of each (the saved row index ignored)."""
     out = None
-    for name in RAW_TABLES:
+    for name in [table] if table else RAW_TABLES:
         ignore = ["_c0"] if name == "immigration_records" else None
         part = prof.profile_duplicates(read_table(spark, folder, name), name, ignore)
         out = part if out is None else out.unionByName(part)

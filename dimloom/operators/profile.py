@@ -178,3 +178,32 @@ def impute_median(
         else:
             out.append(_q(c))
     return df.select(*out).dropna(subset=text)
+
+
+def infer_columns(text: DataFrame, table: str) -> DataFrame:
+    """Type and missing values of every column of a table read as text, in one pass.
+
+    ``table_name``, ``position``, ``column_name``, ``data_type`` and ``missing`` (NULL or
+    empty fields). A column is 'bigint' when all its values are whole numbers of at
+    most 64 bits, 'double' when all are decimal numbers, and else 'string', as are
+    columns without values.
+    """
+    stats, rows = [], []
+    for i, name in enumerate(text.columns):
+        c = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        whole = c.rlike(r"\A[+-]?[0-9]+\z") & c.try_cast("bigint").isNotNull()
+        number = c.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
+        counts = (F.count(c).alias("n"), F.count_if(whole).alias("whole"), F.count_if(number).alias("number"))
+        stats += [F.struct(F.count_if(c.isNull()).alias("missing"), *counts).alias(f"c{i}")]
+        of = F.col(f"c{i}")
+        kind = F.when(of["n"] == 0, "string").when(of["whole"] == of["n"], "bigint").when(of["number"] == of["n"], "double").otherwise("string")
+        rows.append(
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(i).alias("position"),
+                F.lit(name).alias("column_name"),
+                kind.alias("data_type"),
+                of["missing"].alias("missing"),
+            )
+        )
+    return text.agg(*stats).select(F.inline(F.array(*rows)))

@@ -125,6 +125,22 @@ def check_source_counts(pairs: list[tuple[str, DataFrame, str, DataFrame]]) -> D
     )
 
 
+def count_by_source(sources: dict[str, DataFrame], name: str) -> DataFrame:
+    """Rows per source: each DataFrame holds one column of source names, and its
+    key names the column with their counts. Sources that any of them names get a
+    row, with 0 where they are missing."""
+    parts = [
+        df.toDF(name).groupBy(name).agg(F.count(F.lit(1)).alias("n")).withColumn("measure", F.lit(measure))
+        for measure, df in sources.items()
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy(name).agg(
+        *[F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("n"))), F.lit(0)).alias(m) for m in sources]
+    )
+
+
 def gate(report: DataFrame, passed: str = "passed", label: str = "table_name") -> DataFrame:
     """Raise QualityError naming every failing row of a materialised report."""
     rows = report.collect()

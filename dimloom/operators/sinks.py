@@ -87,11 +87,12 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> str:
 def write_clustered(
     df: DataFrame, path: str, partition_key: list[str], clustering: list[str], mode: str = "errorifexists"
 ) -> str:
-    """Lay a table out for key lookups: rows range-partitioned on the partition
-    key and sorted by partition then clustering key, so Parquet min/max
-    statistics let a point query skip almost every row group."""
+    """Lay a table out for key lookups: rows range-partitioned and sorted by
+    partition then clustering key, so Parquet min/max statistics let a point
+    query skip almost every row group. The ranges include the clustering key, so
+    a partition key with many rows is written by several tasks."""
     (
-        df.repartitionByRange(*partition_key)
+        df.repartitionByRange(*partition_key, *clustering)
         .sortWithinPartitions(*partition_key, *clustering)
         .write.mode(mode)
         .parquet(path)

@@ -255,7 +255,8 @@ def immigration_load(
     out_dir: str,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Whole job: profile the inputs, clean them, write the eight tables
-    (rejected arrival rows to ``rejected``), and report the stored shapes.
+    (rejected arrival rows to ``rejected``, all reports to ``reports``), and
+    report the stored shapes.
 
     Returns (table_name, row_count, column_count per stored table; the
     profile reports, already computed).
@@ -273,12 +274,33 @@ def immigration_load(
     paths = write_model(tables, out_dir)
     stored = read_model(spark, tables, paths)
     reports["schemas"] = report_schemas(stored)
-    shapes = report_shapes(stored).select(
+    reports["shapes"] = report_shapes(stored)
+    for name, report in reports.items():
+        write_parquet(report.coalesce(1), f"{out_dir.rstrip('/')}/reports/{name}")
+    shapes = spark.read.parquet(f"{out_dir.rstrip('/')}/reports/shapes").select(
         "table_name", F.col("rows").alias("row_count"), F.col("columns").alias("column_count")
     )
     return shapes, reports
 
 
+def arrivals_by_state(records: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Arrivals per destination state and visa purpose, against its city residents.
+
+    Records that are equal but for their row index count once. A city counts once,
+    with its largest total when its rows disagree. Records without a state share
+    the row without a code.
+    """
+    distinct = records.select(*[f"`{c}`" for c in records.columns if c != "_c0"]).distinct()
+    purposes = {"business": 1, "pleasure": 2, "students": 3}
+    arrivals = distinct.groupBy(F.col("i94addr").alias("state_code")).agg(
+        F.count(F.lit(1)).alias("arrivals"), *[F.count_if(F.col("i94visa") == code).alias(name) for name, code in purposes.items()]
+    )
+    cities = demographics.groupBy("state_code", "city").agg(F.max("total_population").alias("residents"))
+    states = cities.groupBy("state_code").agg(F.sum("residents").cast("long").alias("city_residents"))
+    rate = F.when(F.col("city_residents") != 0, 1000.0 * F.col("arrivals") / F.col("city_residents"))
+    return arrivals.join(states, "state_code", "left").withColumn("arrivals_per_1000", rate)
+
+
 ROW_KEY = "_row_key"
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dimloom.functions.time import calendar_parts
 from dimloom.operators.merge import first_by_order, upsert_columns
 from dimloom.operators.ordering import sequence_ids
-from dimloom.operators.quality import QualityError, check_not_null, check_unique_key
+from dimloom.operators.quality import QualityError, check_not_null, check_unique_key, count_by_source
 from dimloom.operators.sinks import create_tables, drop_tables
 from dimloom.workspace import new_run_dir
 from dimloom.plans.activity import log_order, log_order_names, plays, with_start_time, with_user_id
@@ -124,7 +124,11 @@ def keyed_plays(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFra
     the left join keeps exactly one row per play. Spark chooses between a
     broadcast and a shuffled join from the measured size of that side.
     """
-    p = with_start_time(user_plays(log))
+    return match_songs(with_start_time(user_plays(log)), songs, artists)
+
+
+def match_songs(p: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The plays ``p`` with the song and artist id of their catalog match."""
     m = song_matches(songs, artists)
     cond = (p["song"] == m["title"]) & (p["artist"] == m["artist_name"]) & (p["length"] == m["duration"])
     return p.join(m, cond, "left").select(*[p[c] for c in p.columns], m["song_id"], m["artist_id"])
@@ -132,7 +136,20 @@ def keyed_plays(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFra
 
 def keyed_songplays(log: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 1) -> DataFrame:
     """One row per play with a user id, numbered from ``start`` in arrival order."""
-    numbered = sequence_ids(keyed_plays(log, songs, artists), log_order(log), "songplay_id", start)
+    return fact_columns(numbered_plays(log, songs, artists, start))
+
+
+def numbered_plays(log: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 1) -> DataFrame:
+    """Numbered and matched plays with all columns of their log lines.
+
+    Plays are numbered before the join, so that sampling their order does not
+    run the join as well.
+    """
+    return match_songs(sequence_ids(with_start_time(user_plays(log)), log_order(log), "songplay_id", start), songs, artists)
+
+
+def fact_columns(numbered: DataFrame) -> DataFrame:
+    """The columns of the fact, from ``numbered_plays``."""
     return numbered.select(
         "songplay_id",
         "start_time",
@@ -190,3 +207,60 @@ def keyed_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, dat
         )
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def file_report(catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """What each source file contributed to the keyed star.
+
+    ``source_file``, ``records`` in it, the ``songs``, ``artists`` and ``users``
+    rows copied from one of its records, and the ``songplays`` rows of its lines.
+    Files that contributed nothing show 0.
+    """
+    song = catalog.where(F.col("song_id").isNotNull() & F.col("title").isNotNull() & F.col("duration").isNotNull())
+    artist = catalog.where(F.col("artist_id").isNotNull() & F.col("artist_name").isNotNull())
+    played = user_plays(log)
+    sources = {
+        "records": catalog.select("file_path").unionAll(log.select("log_file")),
+        "songs": song.groupBy("song_id").agg(F.min("file_path")).drop("song_id"),
+        "artists": artist.groupBy("artist_id").agg(F.min("file_path")).drop("artist_id"),
+        "users": first_by_order(played, ["user_id"], log_order(log), ["log_file"]).drop("user_id"),
+        "songplays": played.select("log_file"),
+    }
+    return count_by_source(sources, "source_file")
+
+
+def repair_matches(unmatched: DataFrame, catalog: DataFrame, songs: DataFrame) -> DataFrame:
+    """Songs of plays that missed the catalog only by spelling or a rounded length.
+
+    A play fits a record when title and artist name agree in lower case, with
+    white space trimmed and its runs taken as one space, and the lengths differ
+    by at most half a second. Returns ``songplay_id`` with the lowest ``song_id``
+    that fits and that song's ``artist_id``; other plays are absent. Equal plays
+    are looked up once, so a song played often costs one comparison.
+    """
+
+    def plain(c: str) -> F.Column:
+        return F.trim(F.regexp_replace(F.lower(F.col(c)), r"\s+", " "))
+
+    keys = unmatched.select("songplay_id", plain("song").alias("title_"), plain("artist").alias("name_"), "length")
+    records = catalog.join(songs.select("song_id"), "song_id", "left_semi").select(
+        "song_id", plain("title").alias("title_"), plain("artist_name").alias("name_"), "duration"
+    )
+    found = (
+        keys.drop("songplay_id")
+        .distinct()
+        .join(records.distinct(), ["title_", "name_"])
+        .where(F.abs(F.col("duration") - F.col("length")) <= 0.5)
+        .groupBy("title_", "name_", "length")
+        .agg(F.min("song_id").alias("song_id"))
+    )
+    return keys.join(found, ["title_", "name_", "length"]).join(songs.select("song_id", "artist_id"), "song_id").select(
+        "songplay_id", "song_id", "artist_id"
+    )
+
+
+def fill_matches(fact: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The fact with the ids of ``repair_matches`` filled in; other rows stay as they are."""
+    found = repairs.select("songplay_id", F.struct("song_id", "artist_id").alias("_found"))
+    ids = {c: F.when(F.col("_found").isNotNull(), F.col(f"_found.{c}")).otherwise(F.col(c)) for c in ("song_id", "artist_id")}
+    return fact.join(found, "songplay_id", "left").withColumns(ids).select(*fact.columns)

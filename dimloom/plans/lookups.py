@@ -21,7 +21,9 @@ from dimloom.functions.numbers import parse_number
 from dimloom.operators.columns import filter_non_empty, project_positions
 from dimloom.sources.schemas import EVENT_CSV_COLUMNS
 from dimloom.operators.merge import first_by_order
+from dimloom.operators.quality import count_by_source
 from dimloom.operators.sinks import write_clustered, write_csv_quoted
+from dimloom.workspace import ensure_checkpoint_dir
 
 CONSOLIDATED_COLUMNS = [
     "artist", "firstName", "gender", "itemInSession", "lastName", "length",
@@ -122,9 +124,33 @@ def lookup_song_listeners(table: DataFrame, title: str) -> DataFrame:
     return table.where(F.col("song") == title).select("userId", "firstName", "lastName").orderBy("userId")
 
 
+def load_with_file_report(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
+    """Write the consolidated CSV and the three lookup tables below ``out_dir``
+    and report what each event file supplied.
+
+    ``csv_file``, ``data_rows`` in it, ``loaded_rows`` with an artist, and the rows of
+    each lookup table whose values come from it.
+    """
+    ensure_checkpoint_dir(spark)
+    base = out_dir.rstrip("/")
+    write_csv_quoted(consolidate_events(events), f"{base}/consolidated_events", single_file=False)
+    typed = typed_events(consolidate_events(events, with_arrival=True))
+    sources = {"data_rows": events.select("csv_file"), "loaded_rows": filter_non_empty(events, "artist").select("csv_file")}
+    for measure, build in (
+        ("session_items", plays_by_session),
+        ("user_session_items", plays_by_user_session),
+        ("song_listeners", listeners_by_song),
+    ):
+        table = build(typed, keep_arrival=True).withColumn("csv_file", F.col("_arrival.f")).drop("_arrival").checkpoint()
+        write_clustered(table.drop("csv_file"), f"{base}/{build.__name__}", *LAYOUTS[build.__name__])
+        sources[measure] = table.select("csv_file")
+    return count_by_source(sources, "csv_file")
+
+
 def lookup_tables_load(spark: SparkSession, events: DataFrame, out_dir: str, database: str | None = None) -> DataFrame:
     """Whole lookup job: write the consolidated CSV, then the three key-sorted
     lookup tables (optionally registered in ``database``); return row counts."""
+    ensure_checkpoint_dir(spark)
     base = out_dir.rstrip("/")
     consolidated = consolidate_events(events, with_arrival=True).checkpoint(eager=True)
     write_csv_quoted(consolidated.drop("_arrival"), f"{base}/consolidated_events", single_file=False)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimloom.functions.time import truncate_to_second
 from dimloom.plans.activity import log_order, plays, with_user_id
 
 
@@ -113,6 +114,51 @@ def listener_level_changes(log: DataFrame, segment_ms: int = 86_400_000) -> Data
     return per_user.where(F.col("changes") > 0)
 
 
+def users_level_history(log: DataFrame, segment_ms: int = 86_400_000) -> DataFrame:
+    """The periods in which each listener stayed on one level, numbered as versions.
+
+    A first window compares plays inside one listener-day and keeps those that open
+    the day or change the level. The second sees only these few rows per listener.
+    """
+    p = with_user_id(plays(log)).where(F.col("user_id").isNotNull())
+    rows = p.select("user_id", "level", "ts", F.floor(F.col("ts") / segment_ms).alias("_seg"), F.struct(*log_order(log)).alias("_o"))
+
+    def changes(df: DataFrame, *keys: str) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy("_o")
+        opens = F.lag("_o").over(w).isNull() | ~F.lag("level").over(w).eqNullSafe(F.col("level"))
+        return df.withColumn("_opens", opens).where("_opens").drop("_opens")
+
+    w = Window.partitionBy("user_id").orderBy("_o")
+    start = truncate_to_second("ts")
+    return changes(changes(rows, "user_id", "_seg"), "user_id").select(
+        "user_id",
+        F.row_number().over(w).alias("version"),
+        "level",
+        start.alias("valid_from"),
+        F.lead(start).over(w).alias("valid_to"),
+    )
+
+
+def related_songs(fact: DataFrame, n: int = 10) -> DataFrame:
+    """For each song, the ``n`` songs that share most listening sessions with it.
+
+    Each pair is counted once and then read in both directions; ties go to the
+    smaller id.
+    """
+    heard = fact.where(F.col("song_id").isNotNull()).select("user_id", "session_id", "song_id").distinct()
+    other = heard.withColumnRenamed("song_id", "related_song_id")
+    pairs = (
+        heard.join(other, ["user_id", "session_id"])
+        .where(F.col("song_id") < F.col("related_song_id"))
+        .groupBy("song_id", "related_song_id")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    ways = F.array(F.struct("song_id", "related_song_id"), F.struct(F.col("related_song_id").alias("song_id"), F.col("song_id").alias("related_song_id")))
+    both = pairs.select(F.explode(ways).alias("p"), "sessions").select("p.*", "sessions")
+    w = Window.partitionBy("song_id").orderBy(F.desc("sessions"), "related_song_id")
+    return both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select("song_id", "rank", "related_song_id", "sessions")
+
+
 def unmatched_songs(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """(song, artist) pairs played but absent from the catalog, with plays and
     distinct non-empty listener ids.

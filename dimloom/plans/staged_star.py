@@ -20,7 +20,7 @@ from dimloom.operators.quality import check_not_empty, check_not_null, check_uni
 from dimloom.operators.sinks import create_tables, drop_tables
 from dimloom.plans.activity import join_events_songs
 from dimloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA, conform
-from dimloom.sources.staging import apply_load_rules
+from dimloom.sources.staging import apply_load_rules, stage_json_auto, stage_json_paths
 from dimloom.workspace import new_run_dir
 
 # Byte widths of the text columns of the staged event table.
@@ -54,6 +54,22 @@ def staging_events(log: DataFrame) -> DataFrame:
     return apply_load_rules(typed, EVENT_WIDTHS)
 
 
+def staging_events_from_json(spark: SparkSession, path: str, json_paths: list[str] | None = None) -> DataFrame:
+    """The rows of ``staging_events`` from JSON log files below ``path``.
+
+    ``json_paths`` names the value of each column in order; by default the keys
+    that are called like the columns.
+    """
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name == "userId" else f.dataType) for f in LOG_SCHEMA.fields])
+    rows = stage_json_paths(spark, path, as_text, json_paths or [f"$.{f.name}" for f in LOG_SCHEMA.fields], EVENT_WIDTHS)
+    return rows.withColumn("userId", parse_user_id("userId"))
+
+
+def staging_songs_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``staging_songs`` from JSON files below ``path``, each holding one record."""
+    return stage_json_auto(spark, path, SONG_SCHEMA, {}, SONG_TEXT_WIDTH, one_object=True).select(*STAGING_SONG_ORDER)
+
+
 def staging_songs(catalog: DataFrame) -> DataFrame:
     """Every catalog record as a typed staging row; text cut to 256 bytes."""
     typed = conform(catalog, SONG_SCHEMA).select(*STAGING_SONG_ORDER)
@@ -137,7 +153,8 @@ def staged_star_load(
     insert-select the five star tables.
 
     Returns (table_name and row_count per table, NULL report on required
-    columns, repeated-key report) for the stored tables.
+    columns, repeated-key report) for the stored tables. Both reports are stored
+    beside the tables.
     """
     ev = staging_events(log)
     sc = staging_songs(catalog)
@@ -168,4 +185,8 @@ def staged_star_load(
         )
         out = part if out is None else out.unionByName(part)
     stored = {name: spark.table(f"`{database}`.`{name}`") for name in star}
-    return out, check_not_null(stored, REQUIRED), check_unique_key(stored, KEYS)
+    reports = []
+    for name, report in (("null_report", check_not_null(stored, REQUIRED)), ("key_report", check_unique_key(stored, KEYS))):
+        report.write.parquet(f"{root}/{name}")
+        reports.append(spark.read.parquet(f"{root}/{name}"))
+    return out, *reports

@@ -22,10 +22,15 @@ def _with_file(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias(column), *df.columns)
 
 
-def scan_song_json(spark: SparkSession, path: str, file_column: str = "file_path") -> DataFrame:
-    """Song catalog records from JSON files at any depth below ``path``."""
+def scan_song_json(spark: SparkSession, path: str, file_column: str = "file_path", one_object: bool = False) -> DataFrame:
+    """Song catalog records from JSON files at any depth below ``path``.
+
+    Files hold one object per line or, with ``one_object``, a single object that
+    may span lines.
+    """
     df = (
         spark.read.schema(SONG_SCHEMA)
+        .option("multiLine", one_object)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .json(path)
@@ -64,7 +69,7 @@ def scan_recursive(spark: SparkSession, path: str, pattern: str = "*.json") -> t
     return _with_file(df, "file_path"), len(df.inputFiles())
 
 
-def scan_csv_dir(spark: SparkSession, path: str, file_column: str = "csv_file") -> DataFrame:
+def scan_csv_dir(spark: SparkSession, path: str, file_column: str = "csv_file", sep: str = ",") -> DataFrame:
     """Every CSV file below ``path`` as text columns, skipping each header.
 
     Quotes are escaped by doubling, values are not trimmed and quoted fields
@@ -77,6 +82,7 @@ def scan_csv_dir(spark: SparkSession, path: str, file_column: str = "csv_file")
         .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("sep", sep)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .csv(path)

@@ -44,14 +44,19 @@ def stage_json_auto(
     schema: T.StructType,
     widths: dict[str, int] | None = None,
     default_width: int | None = None,
+    one_object: bool = False,
 ) -> DataFrame:
     """Load JSON lines by key name into ``schema``, then apply the load rules.
 
+    With ``one_object`` each file holds a single object, which may span lines.
+
     Keys are read as text and cast afterwards, so a number written as a
-    quoted string still loads. A malformed line fails the load.
+    quoted string still loads. Malformed JSON fails the load with an error
+    that names the file.
     """
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(as_text).option("mode", "FAILFAST").option("recursiveFileLookup", "true").json(path)
+    reader = spark.read.schema(as_text).option("mode", "FAILFAST").option("multiLine", one_object)
+    raw = reader.option("recursiveFileLookup", "true").json(path)
     typed = raw.select(*[_cast_text(f) for f in schema.fields])
     return apply_load_rules(typed, widths or {}, default_width)
 
@@ -64,11 +69,18 @@ def stage_json_paths(
     widths: dict[str, int] | None = None,
     default_width: int | None = None,
 ) -> DataFrame:
-    """Load JSON lines by an ordered path list: column i takes ``json_paths[i]``."""
+    """Load JSON lines by an ordered path list: column i takes ``json_paths[i]``.
+
+    Paths match keys exactly, and a path without a key gives NULL. A line that is
+    not valid JSON fails the load with an error that names its file.
+    """
     if len(json_paths) != len(schema.fields):
         raise ValueError("one JSON path per column is required")
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    v = F.parse_json(F.col("value"))
+    lines = lines.select("value", F.col("_metadata.file_path").alias("file")).where(F.trim("value") != "")
+    invalid = F.raise_error(F.concat(F.lit("invalid JSON line in "), F.col("file")))
+    lines = lines.select(F.coalesce(F.try_parse_json("value"), invalid.cast("variant")).alias("value"))
+    v = F.col("value")
     cols = [
         F.try_variant_get(v, p, "string").alias(f.name) for p, f in zip(json_paths, schema.fields)
     ]

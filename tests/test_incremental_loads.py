@@ -3,14 +3,21 @@
 import json
 import os
 import time
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import types as T
 
 from dimloom import jobs
 from dimloom.operators.quality import QualityError, check_not_empty, gate
-from dimloom.sources.schemas import LOG_SCHEMA
+from dimloom.operators.profile import infer_columns
+from dimloom.plans import keyed_star
+from dimloom.plans.hourly_star import hourly_backfill, hourly_counts, read_hours
+from dimloom.plans.staged_star import staging_events_from_json
+from dimloom.sources.files import read_table
+from dimloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA
 from dimloom.sources.staging import stage_json_paths
+from dimloom.streaming import hourly_stream
 from dimloom.streaming.log_stream import read_fact, stream_log_songplays
 
 PLAY = {"page": "NextSong", "userId": "7", "sessionId": 1, "level": "free", "song": "S", "artist": "A", "length": 1.0, "ts": 1551400000000}
@@ -46,3 +53,98 @@ def test_users_of_an_empty_log(spark, tmp_path):
     fields = T.StructType([*LOG_SCHEMA.fields, T.StructField("log_file", T.StringType())])
     spark.createDataFrame([], fields).write.parquet(str(tmp_path / "activity_log.parquet"))
     assert jobs.users_level_upsert(spark, str(tmp_path)).count() == 0
+
+
+# Made-up catalog and log lines for the loads below.
+SONG = {"file_path": "a", "song_id": "SO1", "title": "S", "artist_id": "AR1", "artist_name": "A", "year": 2000, "duration": 1.0}
+HOUR = 3_600_000
+START = 430_944 * HOUR
+
+
+def _catalog(spark, **changes):
+    fields = T.StructType([T.StructField("file_path", T.StringType()), *SONG_SCHEMA.fields])
+    record = SONG | changes
+    return spark.createDataFrame([tuple(record.get(f.name) for f in fields)], fields)
+
+
+def _log(spark, *lines):
+    fields = T.StructType([*LOG_SCHEMA.fields, T.StructField("log_file", T.StringType())])
+    rows = [{"log_file": "f", "itemInSession": 0} | PLAY | line for line in lines]
+    return spark.createDataFrame([tuple(row.get(f.name) for f in fields) for row in rows], fields)
+
+
+def _land(landing, log_file, name, *lines):
+    folder = landing / f"log_file={log_file}"
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_text("".join(json.dumps({"itemInSession": 0} | PLAY | line) + "\n" for line in lines))
+
+
+def test_backfill_empties_hours_whose_plays_are_gone(spark, tmp_path):
+    path, catalog = str(tmp_path / "fact"), _catalog(spark)
+    begin = datetime.fromtimestamp(START / 1000, tz=timezone.utc)
+    hourly_backfill(spark, _log(spark, {"ts": START}, {"ts": START + HOUR}), catalog, path, begin, begin + timedelta(hours=2))
+    hourly_backfill(spark, _log(spark), catalog, path, begin, begin + timedelta(hours=1))
+    assert [r.hour_id for r in read_hours(spark, path).collect()] == [START // HOUR + 1]
+    hourly_backfill(spark, _log(spark, {"ts": START}), catalog, path, begin, begin + timedelta(hours=1))
+    assert sorted(r.plays for r in hourly_counts(spark, path).collect()) == [1, 1]
+
+
+def test_stream_loads_parts_and_skips_copies_of_a_log_file(spark, tmp_path):
+    landing, catalog = tmp_path / "landing", _catalog(spark)
+    songs, artists = keyed_star.keyed_songs(catalog), keyed_star.keyed_artists(catalog)
+    paths = str(tmp_path / "fact"), str(tmp_path / "checkpoint")
+    for name, lines, stored in (("1.json", [{}, {}], 2), ("2.json", [{}, {}], 2), ("3.json", [{}], 3)):
+        _land(landing, "day", name, *lines)
+        stream_log_songplays(spark, str(landing), songs, artists, *paths, file_column_from_partition=True)
+        assert read_fact(spark, paths[0]).count() == stored
+
+
+def test_hourly_stream_ignores_the_order_of_files(spark, tmp_path):
+    files = {"a": [{"level": "paid", "ts": START}], "b": [{"level": "free", "ts": START}, {"ts": START - HOUR}]}
+    results = []
+    for order in ("ab", "ba"):
+        base = tmp_path / order
+        for name in order:
+            _land(base / "landing", name, "1.json", *files[name])
+            hourly_stream.stream_hourly_songplays(
+                spark, str(base / "landing"), _catalog(spark), str(base / "fact"), str(base / "checkpoint"), file_column_from_partition=True
+            )
+        results.append(sorted(hourly_stream.read_fact(spark, str(base / "fact")).collect()))
+    assert results[0] == results[1]
+    # File "a" wins the play that both files hold.
+    assert sorted((r.hour_start.hour, r.level) for r in results[0]) == [(0, "paid"), (23, "free")]
+
+
+def test_file_report_adds_up_to_the_tables(spark, data_dir):
+    catalog, log = (read_table(spark, f"{data_dir}/sf0.001", name) for name in ("song_files", "activity_log"))
+    rows = keyed_star.file_report(catalog, log).collect()
+    assert len(rows) == catalog.count() + log.select("log_file").distinct().count()
+    assert sum(r.songs for r in rows) == keyed_star.keyed_songs(catalog).count()
+    assert sum(r.artists for r in rows) == keyed_star.keyed_artists(catalog).count()
+    assert sum(r.users for r in rows) == keyed_star.keyed_users(log).count()
+
+
+def test_invalid_json_line_names_its_file(spark, tmp_path):
+    (tmp_path / "good.json").write_text('{"userId": 7, "ts": 9007199254740993}\n')
+    row = staging_events_from_json(spark, str(tmp_path)).first()
+    assert (row.userId, row.ts, row.song) == (7, 9007199254740993, None)
+    (tmp_path / "broken.json").write_text('{"userId": \n')
+    with pytest.raises(Exception, match="broken.json"):
+        staging_events_from_json(spark, str(tmp_path)).collect()
+
+
+def test_inferred_column_types(spark):
+    rows = [("1", "1", "1", "", " 1"), ("-02", "2.5e3", "NA", None, "2"), (None, "99999999999999999999", "3", "", "3")]
+    found = infer_columns(spark.createDataFrame(rows, "a string, b string, c string, d string, e string"), "t").collect()
+    assert [(r.position, r.data_type, r.missing) for r in found] == [
+        (0, "bigint", 1), (1, "double", 0), (2, "string", 0), (3, "string", 3), (4, "string", 0)
+    ]
+
+
+def test_filled_matches_leave_other_rows_alone(spark):
+    catalog, log = _catalog(spark, title="The  Song"), _log(spark, {"song": " the song ", "length": 1.4}, {"song": "Other"})
+    songs, artists = keyed_star.keyed_songs(catalog), keyed_star.keyed_artists(catalog)
+    numbered = keyed_star.numbered_plays(log, songs, artists).checkpoint()
+    repairs = keyed_star.repair_matches(numbered.where("song_id is null"), catalog, songs)
+    filled = keyed_star.fill_matches(keyed_star.fact_columns(numbered), repairs).collect()
+    assert sorted((r.song_id or "", r.artist_id or "") for r in filled) == [("", ""), ("SO1", "AR1")]

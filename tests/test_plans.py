@@ -4,15 +4,32 @@ products, filters and projections pushed to the Parquet scan."""
 import pytest
 
 from dimloom import jobs
+from dimloom.plans import hourly_star, keyed_star, lake_star, lookups, staged_star
+from dimloom.sources.files import read_table
 
 JOBS = [
-    "keyed_songs", "keyed_users", "keyed_time", "keyed_songplays", "listener_level_changes",
-    "lake_songplays", "lake_users", "hourly_songplays", "hourly_users", "staged_songplays",
-    "plays_by_session", "listeners_by_song", "unmatched_songs", "clean_immigration",
-    "clean_airports", "flag_duplicates", "top_songs",
+    "keyed_users", "keyed_time", "listener_level_changes", "users_level_history", "related_songs", "unmatched_songs",
+    "clean_immigration", "clean_airports", "flag_duplicates", "top_songs", "arrivals_by_state",
 ]
 
 
+def _keyed_songplays(log, catalog):
+    return keyed_star.keyed_songplays(log, keyed_star.keyed_songs(catalog), keyed_star.keyed_artists(catalog))
+
+
+def _staged_pairs(log, catalog):
+    return staged_star.join_events_songs(staged_star.staging_events(log), staged_star.staging_songs(catalog))
+
+
+# Jobs that store their table return a plain scan, so their builders are checked.
+BUILDERS = [
+    _keyed_songplays, _staged_pairs, lake_star.lake_songplays, hourly_star.hourly_songplays,
+    lambda log, catalog: keyed_star.keyed_songs(catalog), lambda log, catalog: lake_star.lake_users(log),
+    lambda log, catalog: hourly_star.hourly_users(log),
+]
+SLOW_NODES = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -20,8 +37,21 @@ def _plan(df):
 @pytest.mark.parametrize("name", JOBS)
 def test_no_python_or_cartesian(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
-    for node in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
-        assert node not in plan
+    assert not [node for node in SLOW_NODES if node in plan]
+
+
+@pytest.mark.parametrize("build", BUILDERS)
+def test_stored_tables_have_no_python_or_cartesian(spark, data_dir, build):
+    plan = _plan(build(*(read_table(spark, f"{data_dir}/sf0.001", name) for name in ("activity_log", "song_files"))))
+    assert "Scan parquet" in plan or "Scan ExistingRDD" in plan
+    assert not [node for node in SLOW_NODES if node in plan]
+
+
+@pytest.mark.parametrize("build", [lookups.plays_by_session, lookups.listeners_by_song])
+def test_lookup_tables_have_no_python_or_cartesian(spark, data_dir, build):
+    events = read_table(spark, f"{data_dir}/sf0.001", "event_csv")
+    plan = _plan(build(lookups.typed_events(lookups.consolidate_events(events, with_arrival=True))))
+    assert not [node for node in SLOW_NODES if node in plan]
 
 
 def test_play_filter_reaches_the_scan(spark, data_dir):
