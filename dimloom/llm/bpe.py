@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Words, and pieces of words, remembered by one worker; about 200 bytes each.
 REMEMBERED = 700_000
@@ -179,4 +180,4 @@ def round_trip_digests(documents: DataFrame, path: str) -> DataFrame:
             )
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)

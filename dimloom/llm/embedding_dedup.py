@@ -88,7 +88,7 @@ def _ends(classes: DataFrame, projections: Projections) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             label, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            vectors = _units(_matrix(batch.column(2), projections.dimensions).astype(np.float32))
+            vectors = _units(_matrix(batch.column(2), projections.dimensions).astype(np.float64)).astype(np.float32)
             for number in range(projections.blocks):
                 directions = Projections.block(projections.dimensions, number)
                 for first in range(0, len(vectors), 4096):

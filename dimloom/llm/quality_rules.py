@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.llm.columns import put_back, set_aside
+
 #: Words in a window that counts as repeated when it occurs twice in a text.
 WINDOW = 5
 
@@ -93,9 +95,12 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def ledger(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``measured`` and ``failed_rules``, a long with one bit for each rule of ``RULES`` that failed."""
+    """``documents`` with ``measured`` and ``failed_rules``, a long with one bit for each rule of ``RULES`` that failed.
+
+    They take the place of columns of the same names.
+    """
     bits = (f"if({rule}, {1 << bit}L, 0L)" for bit, rule in enumerate(RULES.values()))
-    return measure(documents).withColumn("failed_rules", F.expr(" | ".join(bits)))
+    return measure(documents.drop("measured")).withColumn("failed_rules", F.expr(" | ".join(bits)))
 
 
 def passes(policy: Policy) -> Column:
@@ -132,7 +137,7 @@ def ablations(rows: DataFrame, policy: Policy) -> DataFrame:
 
 def quality_report(documents: DataFrame, policy: Policy = TRAINING) -> DataFrame:
     """One row for each document: its base measurements, ``base_failed``, ``failed_rules`` and ``kept`` under ``policy``."""
-    return ledger(documents).select(
+    return ledger(documents.select("doc_id", "text")).select(
         "doc_id",
         *(f"measured.{n}" for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         (~passes(BASE)).alias("base_failed"),
@@ -149,5 +154,6 @@ def keep_good(documents: DataFrame, policy: Policy = TRAINING) -> DataFrame:
     otherwise be worked out again for each rule.
     """
     good = passes(BASE) & passes(policy)
-    counted = ledger(documents).observe("quality_rules", F.count("*").alias("read"), F.count_if(good).alias("kept"))
-    return counted.where(good).select(*(f"`{c}`" for c in documents.columns))
+    rows = set_aside(documents, "text")
+    counted = ledger(rows).observe("quality_rules", F.count("*").alias("read"), F.count_if(good).alias("kept"))
+    return put_back(counted.where(good), rows, documents)

@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.llm.columns import put_back, set_aside
+
 #: Pattern, and what a match must also meet: the group and length that count.
 KINDS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
@@ -140,7 +142,8 @@ def find_secrets(documents: DataFrame, limits: list[float] | None = None) -> Dat
     """``documents`` with ``secrets``: an array of ``start``, ``end``, ``rank`` and ``kind``, in order.
 
     Kinds are those of ``KINDS`` and ``random``, which may cover the same text as
-    another kind. ``limits`` are taken from ``documents`` unless given.
+    another kind. ``limits`` are taken from ``documents`` unless given. A column
+    ``secrets`` of the input is replaced.
     """
     limits = false_find_limits(documents) if limits is None else limits
     df, text = _candidates(documents), F.coalesce("text", F.lit(""))
@@ -183,8 +186,9 @@ def redact_secrets(documents: DataFrame, tag: str = "[secret]") -> DataFrame:
            concat(a, array(named_struct('start', s.start, 'end', s.end)))))"""
     cut = f"""concat(array_join(transform(_merged, (s, i) -> substring(text, if(i = 0, 0, _merged[i - 1].end) + 1,
         s.start - if(i = 0, 0, _merged[i - 1].end))), '{tag}'), '{tag}', substring(text, element_at(_merged, -1).end + 1))"""
-    found = find_secrets(documents).withColumn("_merged", F.expr(merged))
+    rows = set_aside(documents, "text", "n_chars")
+    found = find_secrets(rows).withColumn("_merged", F.expr(merged))
     clean = found.withColumn("text", F.expr(f"if(size(secrets) = 0, text, {cut})"))
     if "n_chars" in documents.columns:
         clean = clean.withColumn("n_chars", F.expr("if(size(secrets) = 0, n_chars, char_length(text))"))
-    return clean.select(*(f"`{c}`" for c in documents.columns))
+    return put_back(clean, rows, documents)

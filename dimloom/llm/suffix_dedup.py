@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimloom.llm.columns import put_back, set_aside
 from dimloom.workspace import ensure_checkpoint_dir
 
 LENGTH = 200
@@ -310,9 +311,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         content = (text or "").encode()
         return b"".join(content[a:b] for a, b in kept_parts(len(content), places)).decode(errors="ignore")
 
-    found = repeated_spans(documents)
+    rows = set_aside(documents, "doc_id", "text", "n_chars")
+    found = repeated_spans(rows)
     kept = F.udf(cut, "string", useArrow=True)("text", "_places")
     clean = found.withColumn("text", F.when(F.size("_places") > 0, kept).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         clean = clean.withColumn("n_chars", F.when(F.size("_places") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
-    return clean.select(*(f"`{c}`" for c in documents.columns))
+    return put_back(clean, rows, documents)
