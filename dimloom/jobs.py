@@ -400,8 +400,12 @@ def listeners_by_song(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_session_item(spark: SparkSession, folder: str, session: int | None = None, item: int | None = None) -> DataFrame:
-    """Point lookup on the stored table; by default the session and item written most often."""
-    table = plays_by_session(spark, folder)
+    """What was heard at one session and item; by default the pair written most often.
+
+    The key is filtered before the table's rows are merged, so only events of that
+    key are shuffled and nothing is stored.
+    """
+    table = lookups.plays_by_session(_typed_events(spark, folder))
     if session is None or item is None:
         busiest = (
             _typed_events(spark, folder)
@@ -415,8 +419,8 @@ def lookup_session_item(spark: SparkSession, folder: str, session: int | None =
 
 
 def lookup_session_playlist(spark: SparkSession, folder: str, user: int | None = None, session: int | None = None) -> DataFrame:
-    """Playlist of one user session from the stored table; by default the longest one."""
-    table = plays_by_user_session(spark, folder)
+    """Playlist of one user session, merged from its own events alone; by default the longest one."""
+    table = lookups.plays_by_user_session(_typed_events(spark, folder))
     if user is None or session is None:
         top = table.groupBy("userId", "sessionId").count().orderBy(F.desc("count"), "userId", "sessionId").first()
         user, session = top["userId"], top["sessionId"]
@@ -424,8 +428,8 @@ def lookup_session_playlist(spark: SparkSession, folder: str, user: int | None =
 
 
 def lookup_song_listeners(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
-    """Listeners of one title from the stored table; by default the title with the most listeners."""
-    table = listeners_by_song(spark, folder)
+    """Listeners of one title, merged from its own events alone; by default the title with the most listeners."""
+    table = lookups.listeners_by_song(_typed_events(spark, folder))
     if title is None:
         title = table.groupBy("song").count().orderBy(F.desc("count"), "song").first()["song"]
     return lookups.lookup_song_listeners(table, title)
@@ -522,18 +526,18 @@ def immigration_load(spark: SparkSession, folder: str) -> DataFrame:
     return shapes
 
 
-def _stored_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The model's tables by stored name, not written: reports need their types and row counts only."""
     tables, _ = immigration.build_model(*_imm_inputs(spark, folder))
-    paths = immigration.write_model(tables, new_run_dir(spark, "immigration_model"))
-    return immigration.read_model(spark, tables, paths)
+    return {immigration.TABLES[builder][0]: table for builder, table in tables.items()}
 
 
 def report_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    return immigration.report_schemas(_stored_model(spark, folder))
+    return immigration.report_schemas(_model(spark, folder))
 
 
 def report_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    return immigration.report_shapes(_stored_model(spark, folder))
+    return immigration.report_shapes(_model(spark, folder))
 
 
 def check_source_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -627,9 +631,11 @@ def impute_median_approx(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- publishing
 
 
-def publish_to_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+def publish_to_database(spark: SparkSession, folder: str, url: str | None = None, connections: int = 4) -> DataFrame:
     """Publish the keyed star tables over JDBC and read back their row counts.
 
+    ``connections`` is what the target database can take at once.
+
     By default the target is an in-memory Derby database inside the Spark
     JVM (no server). Keys are declared on the target tables, so the database
     itself rejects a repeated key.
@@ -666,7 +672,7 @@ def publish_to_database(spark: SparkSession, folder: str, url: str | None = None
         # like year and month, are reserved words in SQL databases).
         cols = ", ".join('"' + c.strip().split(" ", 1)[0] + '" ' + c.strip().split(" ", 1)[1] for c in types[name].split(","))
         execute_jdbc(spark, url, f"CREATE TABLE {name} ({cols})", props)
-        write_jdbc(df, url, name, props, mode="append", batch_size=1000, partitions=4)
+        write_jdbc(df, url, name, props, mode="append", batch_size=1000, partitions=connections)
         back = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {name}) t", properties=props).first()[0]
         out.append((name, int(back)))
     return spark.createDataFrame(out, "table_name string, row_count bigint")

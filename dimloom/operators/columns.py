@@ -1,9 +1,9 @@
 """Column-level table operators: positional projection, conformance by
-position, equality filters, SQL over named frames."""
+position, equality filters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +36,3 @@ def filter_equals(df: DataFrame, **values) -> DataFrame:
 def filter_non_empty(df: DataFrame, column: str) -> DataFrame:
     """Rows whose text column is neither '' nor NULL."""
     return df.where(F.col(column) != "")
-
-
-def sql_over_frames(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Run SQL whose ``{name}`` placeholders refer to the given DataFrames."""
-    return spark.sql(query, **frames)

@@ -100,23 +100,6 @@ def write_clustered(
     return path
 
 
-def append_rows(df: DataFrame, table: str) -> None:
-    """Append rows to a catalog table; a rerun appends them again."""
-    df.write.mode("append").saveAsTable(table)
-
-
-def reset_namespace(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Drop a database with its tables, create it again and make it current.
-
-    Tables made by this library are external (their files live in per-run
-    folders), so dropping them removes catalog entries, not data.
-    """
-    spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE `{database}`{loc}")
-    spark.catalog.setCurrentDatabase(database)
-
-
 def create_tables(spark: SparkSession, database: str, ddl: dict[str, str], location_root: str) -> None:
     """Create each table ``name`` with its column list (Spark DDL) as an
     external Parquet table at ``location_root/name``; ``location_root``

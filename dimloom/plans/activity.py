@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.text import parse_user_id
 from dimloom.functions.time import truncate_to_second
+from dimloom.operators.columns import filter_equals
 
 LOG_LEAD_ORDER = ["ts", "sessionId", "itemInSession", "log_file"]
 
 
 def plays(log: DataFrame) -> DataFrame:
     """Log lines that are song plays."""
-    return log.where(F.col("page") == "NextSong")
+    return filter_equals(log, page="NextSong")
 
 
 def log_order_names(log: DataFrame) -> list[str]:

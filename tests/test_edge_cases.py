@@ -4,9 +4,12 @@ import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dimloom.functions import calendar_parts, parse_user_id, truncate_to_int, truncate_to_second, truncate_to_width
+from dimloom import jobs
+from dimloom.functions import calendar_parts, format_timestamp, parse_timestamp, parse_user_id, truncate_to_int, truncate_to_second, truncate_to_width
 from dimloom.functions.text import blank_to_null
+from dimloom.operators.columns import conform_by_position
 from dimloom.operators.dedupe import flag_duplicates
 from dimloom.operators.merge import first_by_order, insert_ignore, upsert_columns
 from dimloom.operators.ordering import sequence_ids
@@ -201,3 +204,23 @@ def test_dense_ids_cover_every_row_once(spark):
     rows = [(1, "x")] * 2000 + [(i, "y") for i in range(300)]
     out = dense_ids(spark.createDataFrame(rows, "k int, v string").repartition(6), "id", start=0).collect()
     assert sorted(r.id for r in out) == list(range(len(rows)))
+
+
+def test_lookups_merge_only_the_events_of_their_key(spark, data_dir):
+    found = jobs.lookup_session_item(spark, f"{data_dir}/sf0.001", 1, 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and plan.index("Aggregate") < plan.index("Filter")
+
+
+def test_columns_conform_by_position(spark):
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("name", T.StringType())])
+    frame = spark.createDataFrame([("7", 1)], "a string, b int")
+    assert conform_by_position(frame, schema).collect() == [(7, "1")]
+    with pytest.raises(ValueError):
+        conform_by_position(frame.select("a"), schema)
+
+
+def test_timestamp_text_round_trip(spark):
+    text = "2018-11-30 23:59:59"
+    row = spark.range(1).select(format_timestamp(parse_timestamp(F.lit(text)))).first()
+    assert row[0] == text
