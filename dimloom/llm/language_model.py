@@ -7,10 +7,11 @@ and so on until it says no. A pair's probability mixes its own count with that o
 its second word.
 
 The filter needs about 8 bits for each n-gram and level and grows with the corpus.
-It is built in parts, one task each, and broadcast in pieces of at most
-``PIECE_BYTES``; a task holds one piece at a time and asks it for all n-grams of a
-batch. Counting needs one row of packed numbers for each part and batch of texts,
-however often a word occurs.
+It is built in parts, one task each. Up to ``PIECE_BYTES`` it is broadcast. A larger
+one stays where it is stored: the different n-grams of some texts are sent to the
+parts that hold them, and their levels come back to the texts, so that no process
+ever holds more than one part. Counting and asking need one row of packed numbers
+for each part and batch of texts, however often a word occurs.
 
 Tokens are runs of anything but ASCII white space, lower-cased in A-Z only, and one
 end after each text. They are told apart by 64-bit hashes. Null texts count as
@@ -19,17 +20,17 @@ empty: they hold the end alone. Other columns than the id and the text are ignor
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.workspace import ensure_checkpoint_dir
 
-#: Largest piece of the filter that is broadcast at once.
+#: Largest filter that is broadcast.
 PIECE_BYTES = 160 << 20
 #: Text bytes whose n-grams are counted in one part of the filter.
 PART_BYTES = 8 << 20
@@ -113,13 +114,16 @@ def build_part(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(found, bitorder="little")
 
 
+def _part_of(grams: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the hash space that each n-gram lies in; parts follow the order of the hashes."""
+    return (grams >> np.uint64(64 - (parts.bit_length() - 1))).astype(np.int64) if parts > 1 else np.zeros(len(grams), np.int64)
+
+
 def count_ngrams(documents: DataFrame, parts: int) -> DataFrame:
     """One row for each part of the hash space: its ``filter``, and exact counts of its words.
 
     ``part``, ``filter``, ``words``, ``counts`` and ``tokens``, their sum. ``parts`` is a power of 2.
     """
-    shift = np.uint64(64 - (parts.bit_length() - 1))
-
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, texts in _text_parts(batch):
@@ -127,8 +131,7 @@ def count_ngrams(documents: DataFrame, parts: int) -> DataFrame:
                 rows = []
                 for kind, grams in enumerate((words, pairs(words))):
                     grams, counts = _counted(grams, np.ones(len(grams), np.uint32))
-                    part = (grams >> shift).astype(np.int64) if parts > 1 else np.zeros(len(grams), np.int64)
-                    bounds = np.searchsorted(part, np.arange(parts + 1))
+                    bounds = np.searchsorted(_part_of(grams, parts), np.arange(parts + 1))
                     rows += [(p, kind, grams[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
                 kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "kind", "grams", "counts"])
@@ -163,42 +166,95 @@ def count_ngrams(documents: DataFrame, parts: int) -> DataFrame:
     return dealt.mapInArrow(merge, "part int, filter binary, words array<long>, counts array<long>, tokens long")
 
 
-def broadcast_filter(counted: DataFrame, parts: int) -> list[Broadcast]:
-    """The filter in pieces: the first bit and the bits of every part, and the bytes. The driver holds one piece at a time."""
-    context, pieces, begin = counted.sparkSession.sparkContext, [], 0
-    sizes = {r["part"]: r["size"] for r in counted.select("part", F.length("filter").alias("size")).collect()}
-    while begin < parts:
-        end, total = begin, 0
-        while end < parts and (end == begin or total + sizes.get(end, 0) <= PIECE_BYTES):
-            total += sizes.get(end, 0)
-            end += 1
-        first, bits, held, at = np.zeros(parts, np.uint64), np.zeros(parts, np.uint64), np.zeros(total, np.uint8), 0
-        for r in counted.where(F.col("part").between(begin, end - 1)).select("part", "filter").toLocalIterator():
-            size = len(r["filter"])
-            held[at : at + size] = np.frombuffer(r["filter"], np.uint8)
-            first[r["part"]], bits[r["part"]], at = 8 * at, 8 * size, at + size
-        pieces.append(context.broadcast((first, bits, held)))
-        begin = end
-    return pieces
+def broadcast_filter(counted: DataFrame, parts: int, total: int) -> Broadcast:
+    """The filter of ``total`` bytes: the first bit and the bits of every part, and the bytes."""
+    first, bits, held, at = np.zeros(parts, np.uint64), np.zeros(parts, np.uint64), np.zeros(total, np.uint8), 0
+    for r in counted.select("part", "filter").toLocalIterator():
+        size = len(r["filter"])
+        held[at : at + size] = np.frombuffer(r["filter"], np.uint8)
+        first[r["part"]], bits[r["part"]], at = 8 * at, 8 * size, at + size
+    return counted.sparkSession.sparkContext.broadcast((first, bits, held))
+
+
+def _read_levels(grams: np.ndarray, first: np.ndarray, bits: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """The levels of some n-grams, each asked for in the ``bits`` bits of ``held`` from ``first`` on."""
+    level = np.zeros(len(grams), np.uint8)
+    left, asked = np.flatnonzero(bits > 0), 0
+    while len(left):
+        asked += 1
+        own, start = grams[left], first[left]
+        there = np.arange(len(left))
+        for place in _places(own, asked, bits[left]):
+            bit = start[there] + place[there]
+            there = there[(held[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+        left = left[there]
+        level[left] = asked
+    return level
+
+
+def _level_counts(level: np.ndarray) -> np.ndarray:
+    """The middle of each level; 0 for n-grams that the filter does not hold."""
+    return np.where(level > 0, 0.75 * 2.0**level, 0.0)
 
 
 def read_counts(grams: np.ndarray, pieces: list, parts: int) -> np.ndarray:
     """The counts of some n-grams as the filter knows them: 0, or the middle of their level."""
-    level = np.zeros(len(grams), np.int64)
-    part = (grams >> np.uint64(64 - (parts.bit_length() - 1))).astype(np.int64) if parts > 1 else np.zeros(len(grams), np.int64)
+    level, part = np.zeros(len(grams), np.uint8), _part_of(grams, parts)
     for piece in pieces:
         first, bits, held = piece.value
-        left, asked = np.flatnonzero(bits[part] > 0), 0
-        while len(left):
-            asked += 1
-            own, start = grams[left], first[part[left]]
-            there = np.arange(len(left))
-            for place in _places(own, asked, bits[part[left]]):
-                bit = start[there] + place[there]
-                there = there[(held[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0]
-            left = left[there]
-            level[left] = asked
-    return np.where(level > 0, 0.75 * 2.0**level, 0.0)
+        level = np.maximum(level, _read_levels(grams, first[part], bits[part], held))
+    return _level_counts(level)
+
+
+def _asked(words: np.ndarray) -> np.ndarray:
+    """All different n-grams of some tokens, in order."""
+    return np.union1d(words, pairs(words))
+
+
+def texts_with_levels(rows: DataFrame, counted: DataFrame, parts: int) -> DataFrame:
+    """The texts of ``rows`` in groups, and the levels of each group's n-grams as the stored parts of the filter know them.
+
+    Rows lie together by ``texts``, the number of their group. First come the texts, with
+    ``part`` -1, then the levels as bytes in ``held``, in the order of the n-grams.
+    """
+    schema = "part int, kind int, texts long, held binary, doc_id long, text binary"
+    kinds = {"part": pa.int32(), "kind": pa.int32(), "texts": pa.int64(), "held": pa.binary(), "doc_id": pa.int64(), "text": pa.binary()}
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for begin, end, texts in _text_parts(batch):
+                grams, number = _asked(tokens(texts)[0]), number + 1
+                # The n-grams enter the group's number: should a lost task run again on other rows, no old levels meet new texts.
+                group = int(_mix(grams.sum(keepdims=True) + np.uint64(number)).view(np.int64)[0])
+                bounds = np.searchsorted(_part_of(grams, parts), np.arange(parts + 1))
+                out = [(p, 1, group, grams[a:b].tobytes(), None, None) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+                ids = batch.column(0).slice(begin, end - begin).to_pylist()
+                yield batch_of(out + [((group + i) % parts, 2, group, None, doc, text) for i, (doc, text) in enumerate(zip(ids, texts))])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held = None, np.zeros(0, np.uint8)
+        for batch in batches:
+            out = []
+            for part, kind, group, content, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if kind == 0:
+                    own, held = part, np.frombuffer(content, np.uint8)
+                elif kind == 1:
+                    grams = np.frombuffer(content, np.uint64)
+                    bits = np.full(len(grams), 8 * len(held) if part == own else 0, np.uint64)
+                    out.append((part, kind, group, _read_levels(grams, np.zeros_like(bits), bits, held).tobytes(), None, None))
+                else:
+                    out.append((-1, kind, group, None, doc, text))
+            yield batch_of(out)
+
+    empty = [F.lit(None).cast(t).alias(n) for n, t in (("doc_id", "long"), ("text", "binary"))]
+    filters = counted.select("part", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("texts"), F.col("filter").alias("held"), *empty)
+    sent = filters.union(rows.mapInArrow(ask, schema)).repartition(parts, "part").sortWithinPartitions("part", "kind")
+    return sent.mapInArrow(answer, schema).repartition(parts, "texts").sortWithinPartitions("texts", "part")
 
 
 def score_documents(documents: DataFrame, may_train: Column) -> DataFrame:
@@ -212,37 +268,67 @@ def score_documents(documents: DataFrame, may_train: Column) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 << max(0, (size // PART_BYTES).bit_length())
     counted = count_ngrams(documents.where(may_train), parts).checkpoint()
-    total, different = counted.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+    sums = (F.sum("tokens"), F.sum(F.size("words")), F.sum(F.length("filter")))
+    total, different, filter_bytes = counted.agg(*(F.coalesce(x, F.lit(0)) for x in sums)).first()
     exact = counted.select(F.inline(F.arrays_zip("words", "counts")))
     frequent = exact.orderBy(F.desc("counts"), "words").limit(FREQUENT).toPandas().sort_values("words")
     context = documents.sparkSession.sparkContext
     known = context.broadcast((frequent["words"].to_numpy(np.int64), np.log10(frequent["counts"].to_numpy(np.float64) + 1)))
-    pieces, space = broadcast_filter(counted, parts), float(total + different + 1)
+    space = float(total + different + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(ids: pa.Array, words: np.ndarray, sizes: np.ndarray, read: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
         common, logs = known.value
+        first = np.cumsum(sizes) - sizes
+        own, at = np.unique(words, return_inverse=True)
+        single = read(own)[at]
+        before = np.r_[0.0, single[:-1]]
+        before[first] = single[first + sizes - 1]  # the end, which comes before every text
+        pair = np.minimum(read(pairs(words)), before)
+        score = np.log10((pair + PRIOR * (single + 1) / space) / (before + PRIOR))
+        # Exact counts: the common words here, the others by a join.
+        signed = own.view(np.int64)
+        place = np.minimum(np.searchsorted(common, signed), max(0, len(common) - 1))
+        is_common = common[place] == signed if len(common) else np.zeros(len(own), bool)
+        log = np.where(is_common, logs[place] if len(common) else 0.0, 0.0)[at]
+        rare = ~is_common[at]
+        offsets = np.r_[0, np.cumsum(np.add.reduceat(rare, first, dtype=np.int32))].astype(np.int32)
+        others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[rare].view(np.int64)))
+        columns = [pa.array(sizes), pa.array(np.add.reduceat(log, first)), pa.array(np.add.reduceat(score, first)), others]
+        return pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_tokens", "logs", "score", "others"])
+
+    def with_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end, texts in _text_parts(batch):
-                words, sizes = tokens(texts)
-                first = np.cumsum(sizes) - sizes
-                own, at = np.unique(words, return_inverse=True)
-                single = read_counts(own, pieces, parts)[at]
-                before = np.r_[0.0, single[:-1]]
-                before[first] = single[first + sizes - 1]  # the end, which comes before every text
-                pair = np.minimum(read_counts(pairs(words), pieces, parts), before)
-                score = np.log10((pair + PRIOR * (single + 1) / space) / (before + PRIOR))
-                # Exact counts: the common words here, the others by a join.
-                signed = own.view(np.int64)
-                place = np.minimum(np.searchsorted(common, signed), max(0, len(common) - 1))
-                is_common = common[place] == signed if len(common) else np.zeros(len(own), bool)
-                log = np.where(is_common, logs[place] if len(common) else 0.0, 0.0)[at]
-                rare = ~is_common[at]
-                offsets = np.r_[0, np.cumsum(np.add.reduceat(rare, first, dtype=np.int32))].astype(np.int32)
-                others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[rare].view(np.int64)))
-                columns = [pa.array(sizes), pa.array(np.add.reduceat(log, first)), pa.array(np.add.reduceat(score, first)), others]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), *columns], ["doc_id", "n_tokens", "logs", "score", "others"])
+                yield score(batch.column(0).slice(begin, end - begin), *tokens(texts), lambda grams: read_counts(grams, [whole], parts))
+
+    def with_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def group(ids: list, texts: list[bytes], held: list[bytes]) -> pa.RecordBatch:
+            words, sizes = tokens(texts)
+            asked, counts = _asked(words), _level_counts(np.frombuffer(b"".join(held), np.uint8))
+            if len(asked) != len(counts):
+                raise RuntimeError("the documents changed while they were scored")
+            return score(pa.array(ids, pa.int64()), words, sizes, lambda grams: counts[np.searchsorted(asked, grams)])
+
+        now, ids, texts, held = None, [], [], []
+        for batch in batches:
+            for number, part, content, doc, text in zip(*(batch.column(c).to_pylist() for c in ("texts", "part", "held", "doc_id", "text"))):
+                if number != now and now is not None:
+                    yield group(ids, texts, held)
+                    ids, texts, held = [], [], []
+                now = number
+                if part < 0:
+                    ids.append(doc)
+                    texts.append(text)
+                else:
+                    held.append(content)
+        if now is not None:
+            yield group(ids, texts, held)
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    if filter_bytes <= PIECE_BYTES:
+        whole, run = broadcast_filter(counted, parts, filter_bytes), with_broadcast
+    else:
+        rows, run = texts_with_levels(rows, counted, parts), with_levels
     # Stored, so that the row numbers hold whatever is computed again.
     scored = rows.mapInArrow(run, "doc_id long, n_tokens long, logs double, score double, others array<long>").checkpoint()
     scored = scored.withColumn("row", F.monotonically_increasing_id())
