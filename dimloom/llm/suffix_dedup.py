@@ -27,6 +27,7 @@ from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -215,7 +216,8 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         anchor = held["anchor"].to_numpy()
         ready = int(np.flatnonzero(anchor != anchor[-1])[-1]) + 1 if (anchor != anchor[-1]).any() else 0
-        if not ready and len(held) > 2 * GROUP_SIZE:  # copies of one string: any one of them can stand for the others
+        copies = not ready and len(held) > 2 * GROUP_SIZE and pc.max(pc.binary_length(held["stretch"])).as_py() < LENGTH
+        if copies:  # digests of one string: any one of them can stand for the others
             yield spans(held)
             held = held.slice(len(held) - 1)
         elif ready:
@@ -235,13 +237,17 @@ def repeated_spans(documents: DataFrame, group_size: int = GROUP_SIZE) -> DataFr
 
     # One shuffle by anchor and one sort serve all three counts.
     bucket, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
+    in_order = equal.orderBy("row", "place")
     known = F.col("place").bitwiseAND(F.lit(1))
+    # Rows equal in id and text share ``row``: each counts as a copy, but their places are kept once.
+    again = (F.lag("row").over(in_order) == F.col("row")) & (F.lag("place").over(in_order) == F.col("place"))
     counted = (
         found.repartition("anchor")
         .withColumn("copies", F.sum(1 + known).over(equal))
-        .withColumn("first", F.row_number().over(equal.orderBy("row", "place")) == 1)
+        .withColumn("first", F.row_number().over(in_order) == 1)
+        .withColumn("again", F.coalesce(again, F.lit(False)))
         .withColumn("kinds", F.sum(F.col("first").cast("int")).over(bucket))
-        .where("copies > 1 or kinds > 1")
+        .where("not again and (copies > 1 or kinds > 1)")
     )
     asks = F.when(
         F.col("first") & (F.col("kinds") > 1),
@@ -254,6 +260,7 @@ def repeated_spans(documents: DataFrame, group_size: int = GROUP_SIZE) -> DataFr
     )
     # With the same columns on the left as in the last join, Spark shuffles the texts once for both.
     asked = texts.join(by_row.where("size(asked) > 0").select("_row", "asked"), "_row").select("_row", content, "asked", *columns)
+    asked = asked.dropDuplicates(["_row"])
     meeting = asked.mapInArrow(_cut_stretches, "anchor long, stretch binary, row long, place long, open boolean")
     parts = meeting.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_refine, "row long, place long")
     places = (
