@@ -5,6 +5,7 @@ groups, so that unseen forms of a known word count too. A gated recurrent layer
 reads a window of words in both directions, attention weighs its words, and a text
 is as toxic as its worst window. Windows overlap, so that every phrase of
 ``WINDOW - STRIDE`` words lies in one of them; all windows of a text are scored.
+Very long words, as in text without blanks, enter as a row of overlapping pieces.
 
 Labels hold for whole texts. Training therefore takes from each toxic text the
 window that looks worst, first by how often words and character groups occur in
@@ -37,6 +38,9 @@ GROUP_BUCKETS = 1 << 15
 WORD_BUCKETS = 1 << 14
 #: Training steps at least; few texts are read more often.
 LEAST_STEPS = 100
+#: Most bytes of a word; longer ones are read in pieces of ``PIECE`` characters, each starting halfway through the last.
+LONGEST = 64
+PIECE = 16
 #: Words remembered by one worker; about 350 bytes each.
 REMEMBERED = 500_000
 #: Stripped from the ends of words.
@@ -45,11 +49,19 @@ MARKS = ".,;:!?\"'()[]{}<>#*$%&|-_/\\"
 
 def buckets(word: str) -> list[int]:
     """The bucket of a word, then those of its groups of ``GROUP`` bytes, ends marked."""
-    plain = b"<%b>" % word.lower().strip(MARKS).encode()[:64]
+    plain = b"<%b>" % word.lower().strip(MARKS).encode()
     groups = [crc32(plain[i : i + GROUP]) % GROUP_BUCKETS for i in range(max(1, len(plain) - GROUP + 1))]
     return [crc32(plain) % WORD_BUCKETS, *groups]
 
 
+def pieces(word: str) -> list[str]:
+    """The word itself, or overlapping pieces of one that is too long, as in text without blanks."""
+    plain = word.lower().strip(MARKS)
+    if len(plain.encode()) <= LONGEST:
+        return [word]
+    return [plain[i : i + PIECE] for i in range(0, len(plain) - PIECE // 2, PIECE // 2)]
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -67,6 +79,8 @@ class Words(dict):
 
     def numbers(self, text: str) -> np.ndarray:
         words = text.split()
+        if max(map(len, words), default=0) > PIECE:
+            words = [p for w in words for p in (pieces(w) if len(w) > PIECE else (w,))]
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
     def take_new(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -47,6 +47,18 @@ def test_embedding_links_equal_all_pairs(spark):
     assert embedding_dedup.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_toxicity_reads_text_without_blanks_to_its_end(spark):
+    # Characters made up for the test, without meaning.
+    text = "".join(chr(0x4E00 + i * i % 500) for i in range(120))
+    for word in (text, "glued" * 30 + "end"):
+        found = toxicity.pieces(word)
+        assert all(any(word[i : i + 8] in p for p in found) for i in range(len(word) - 7))
+    assert toxicity.pieces("x" * 64 + "...") == ["x" * 64 + "..."]
+    texts = [text, text[:100] + "\u9f8d\u9f9c\u9f4b" + text[103:]]
+    scored = toxicity.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), toxicity.ToxicityModel())
+    assert len({r.score for r in scored.collect()}) == 2
+
+
 def test_toxicity_learns_words_and_their_forms(spark):
     rng = np.random.default_rng(2)
     clean = ["".join(rng.choice(list("abcdeilmnorst"), 6)) for _ in range(300)]
