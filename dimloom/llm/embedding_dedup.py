@@ -9,7 +9,8 @@ those that collide often enough are compared exactly.
 The ends, the windows and the number of directions come from a bounded sample of
 vectors, each paired with one made to lie at the similarity limit: directions are
 added until ``RECALL`` of these pairs collide ``COLLISIONS`` times. Pairs above the
-limit collide more often.
+limit collide more often. With few dimensions, pairs at the limit may never lie at a
+narrow end together; the ends are then widened until enough pairs collide.
 
 Equal vectors of a label form one class and are compared once, and each counts as a
 link of the others. Vectors link only within one label and one number of dimensions.
@@ -38,6 +39,9 @@ SAMPLE = 2000
 #: Vectors of the largest label that should lie at one end of a direction, and the least share that may.
 END_SIZE = 8
 LEAST_SHARE = 1e-4
+#: Most blocks of directions, and those after which ends that are far too narrow are given up.
+MOST_BLOCKS = 1000
+TRIAL_BLOCKS = 20
 _BLOCK = 1024
 
 
@@ -62,20 +66,27 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_projections(sample: np.ndarray, share: float, similarity: float = SIMILARITY) -> Projections:
-    """Projections whose ends hold ``share`` of the vectors and that find pairs at the similarity limit."""
+    """Projections whose ends hold ``share`` of the vectors, or more if needed, and that find pairs at the similarity limit."""
     sample, n = _units(sample.astype(np.float64)), sample.shape[1]
     noise = np.random.default_rng(n).standard_normal(sample.shape)
     noise = _units(noise - (noise * sample).sum(axis=1, keepdims=True) * sample + 1e-12)
     partner = similarity * sample + np.sqrt(1 - similarity**2) * noise
-    end = float(np.quantile(np.abs(sample @ Projections.block(n, 0)), 1 - 2 * share))
     window = float(4 * np.sqrt(2 * (1 - similarity) / n))
-    collisions, blocks = np.zeros(len(sample)), 0
-    while np.quantile(collisions, 1 - RECALL, method="lower") < COLLISIONS and blocks < 1000:
-        directions = Projections.block(n, blocks)
-        a, b = sample @ directions, partner @ directions
-        collisions += ((np.minimum(np.abs(a), np.abs(b)) >= end) & (np.abs(a - b) <= window)).sum(axis=1)
-        blocks += 1
-    return Projections(n, blocks, end, window)
+    values = np.abs(sample @ Projections.block(n, 0))
+    share = 0.5 if n == 1 else share  # no other ends: all values are equal but for their sign
+    while True:
+        end = float(np.quantile(values, 1 - 2 * share)) if share < 0.5 else 0.0
+        collisions, blocks = np.zeros(len(sample)), 0
+        while blocks < MOST_BLOCKS and (blocks < TRIAL_BLOCKS or collisions.mean() * MOST_BLOCKS >= 3 * COLLISIONS * blocks):
+            directions = Projections.block(n, blocks)
+            a, b = sample @ directions, partner @ directions
+            collisions += ((np.minimum(np.abs(a), np.abs(b)) >= end) & (np.abs(a - b) <= window)).sum(axis=1)
+            blocks += 1
+            if np.quantile(collisions, 1 - RECALL, method="lower") >= COLLISIONS:
+                return Projections(n, blocks, end, window)
+        if share >= 0.5:
+            raise ValueError(f"no projections of {n} dimensions find pairs of similarity {similarity}")
+        share = min(0.5, 2 * share)
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:

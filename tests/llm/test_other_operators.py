@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 
 from dimloom.llm import chat_format, embedding_dedup, toxicity
 from dimloom.llm.components import connected_components
@@ -47,6 +48,20 @@ def test_embedding_links_equal_all_pairs(spark):
     assert embedding_dedup.near_duplicates(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("dimensions", [1, 2, 3, 4])
+def test_pairs_of_few_dimensions_collide(dimensions):
+    rng = np.random.default_rng(4)
+    fitted = embedding_dedup.fit_projections(rng.standard_normal((100, dimensions)), 1e-3)
+    a = embedding_dedup._units(rng.standard_normal((3000, dimensions)))
+    b = embedding_dedup._units(a + 0.3 * rng.standard_normal(a.shape))
+    near = (a * b).sum(axis=1) >= embedding_dedup.SIMILARITY
+    times = np.zeros(near.sum())
+    for number in range(fitted.blocks):
+        x, y = (v[near] @ fitted.block(dimensions, number) for v in (a, b))
+        times += ((np.minimum(np.abs(x), np.abs(y)) >= fitted.end) & (np.abs(x - y) <= fitted.window)).sum(axis=1)
+    assert near.sum() > 500 and np.mean(times >= embedding_dedup.COLLISIONS) > 0.99
+
+
 def test_toxicity_reads_text_without_blanks_to_its_end(spark):
     # Characters made up for the test, without meaning.
     text = "".join(chr(0x4E00 + i * i % 500) for i in range(120))
