@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from dimloom.llm import bpe, embedding_dedup, language_model, packing, quality_rules, secret_scan, simhash, suffix_dedup, toxicity
+from dimloom.llm import web_archives
+from dimloom.workspace import new_run_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +67,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document, by a model of six sevenths of them."""
     return language_model.held_out_likelihood(_documents(spark, folder))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, digest and record type of every web page, written to archive packages and read back from them."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return web_archives.page_report(web_archives.write_packages(pages, new_run_dir(spark, "pages")))
