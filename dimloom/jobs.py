@@ -11,18 +11,20 @@ that store tables write them below a fresh folder of the shared
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators import profile as prof
 from dimloom.operators.dedupe import flag_duplicates as _flag_duplicates
+from dimloom.operators.keyed_table import KeyedTable
 from dimloom.operators.sinks import write_clustered, write_csv_quoted, write_parquet, write_partitioned
 from dimloom.plans import hourly_star, immigration, keyed_star, lake_star, lookups, music_reports, staged_star
 from dimloom.plans.activity import with_start_time
 from dimloom.sources.files import read_table
 from dimloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA, conform
-from dimloom.workspace import new_run_dir
+from dimloom.workspace import child_names, content_mark, new_run_dir, path_exists, shared_root
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,28 +84,23 @@ def keyed_songplays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_level_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the log into the users table one event month at a time.
+    """Merge the log into the stored users table one event month at a time.
 
-    Months are ranges of ``ts``, so that a batch reads only its own part of the log.
+    Months are ranges of ``ts``, so that a batch reads only its own part of the log. Lines
+    without a time come first, as they do in arrival order.
     """
     log = _log(spark, folder)
     t = F.timestamp_add("MILLISECOND", F.col("ts"), F.lit("1970-01-01").cast("timestamp_ntz"))
-    month = F.year(t) * 100 + F.month(t)
-    months = sorted(r[0] for r in log.select(month.alias("m")).distinct().collect())
-    if not months:
-        return keyed_star.users_level_upsert(None, log)
-    stored = None
-    run = new_run_dir(spark, "users_level_upsert")
-    for i, m in enumerate(months):
-        year, number = divmod(m - 1, 100)
-        first, after = (
-            int(datetime(year + n // 12, n % 12 + 1, 1, tzinfo=timezone.utc).timestamp() * 1000) for n in (number, number + 1)
-        )
-        merged = keyed_star.users_level_upsert(stored, log.where((F.col("ts") >= first) & (F.col("ts") < after)))
-        path = f"{run}/v{i}"
-        merged.write.parquet(path)
-        stored = spark.read.parquet(path)
-    return stored
+    months = {r[0] for r in log.select((F.year(t) * 12 + F.month(t) - 1).alias("m")).distinct().collect()}
+    table = KeyedTable(spark, new_run_dir(spark, "users"), keyed_star.USERS_DDL.replace(" NOT NULL", ""), ["user_id"])
+    for month in sorted(months, key=lambda m: m or 0):
+        if month is None:
+            batch = log.where(F.col("ts").isNull())
+        else:
+            first, after = (int(datetime(m // 12, m % 12 + 1, 1, tzinfo=timezone.utc).timestamp() * 1000) for m in (month, month + 1))
+            batch = log.where((F.col("ts") >= first) & (F.col("ts") < after))
+        table.merge(keyed_star.user_plays(batch), lambda stored: keyed_star.users_level_upsert(stored, batch))
+    return table.read()
 
 
 def listener_level_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,39 +396,46 @@ def listeners_by_song(spark: SparkSession, folder: str) -> DataFrame:
     return _store(spark, "listeners_by_song", table, clustered=lookups.LAYOUTS["listeners_by_song"])
 
 
-def lookup_session_item(spark: SparkSession, folder: str, session: int | None = None, item: int | None = None) -> DataFrame:
-    """What was heard at one session and item; by default the pair written most often.
+def _stored_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A lookup table over the events in ``folder``, stored for all later lookups.
 
-    The key is filtered before the table's rows are merged, so only events of that
-    key are shuffled and nothing is stored.
+    It is built when none is stored for the event files as they are now, so a lookup reads the
+    raw events only after they have changed.
     """
-    table = lookups.plays_by_session(_typed_events(spark, folder))
+    tables = f"{shared_root(spark)}/dimloom/lookups/{name}-{content_mark(spark, f'{folder}/event_csv.parquet')}"
+    for run in child_names(spark, tables):
+        if path_exists(spark, f"{tables}/{run}/_SUCCESS"):
+            return spark.read.parquet(f"{tables}/{run}")
+    path = f"{tables}/{uuid4().hex}"
+    build = getattr(lookups, name)
+    write_clustered(build(_typed_events(spark, folder), with_writes=True), path, *lookups.LAYOUTS[name])
+    return spark.read.parquet(path)
+
+
+def lookup_session_item(spark: SparkSession, folder: str, session: int | None = None, item: int | None = None) -> DataFrame:
+    """What was heard at one session and item; by default the pair written most often."""
+    table = _stored_lookup(spark, folder, "plays_by_session")
     if session is None or item is None:
-        busiest = (
-            _typed_events(spark, folder)
-            .groupBy("sessionId", "itemInSession")
-            .count()
-            .orderBy(F.desc("count"), "sessionId", "itemInSession")
-            .first()
-        )
-        session, item = busiest["sessionId"], busiest["itemInSession"]
+        busiest = table.orderBy(F.desc("writes"), "sessionId", "itemInSession").select("sessionId", "itemInSession").first()
+        session, item = busiest or (None, None)
     return lookups.lookup_session_item(table, session, item)
 
 
 def lookup_session_playlist(spark: SparkSession, folder: str, user: int | None = None, session: int | None = None) -> DataFrame:
-    """Playlist of one user session, merged from its own events alone; by default the longest one."""
-    table = lookups.plays_by_user_session(_typed_events(spark, folder))
+    """Playlist of one user session; by default the longest one."""
+    table = _stored_lookup(spark, folder, "plays_by_user_session")
     if user is None or session is None:
-        top = table.groupBy("userId", "sessionId").count().orderBy(F.desc("count"), "userId", "sessionId").first()
-        user, session = top["userId"], top["sessionId"]
+        longest = table.groupBy("userId", "sessionId").count().orderBy(F.desc("count"), "userId", "sessionId").first()
+        user, session = longest[:2] if longest else (None, None)
     return lookups.lookup_session_playlist(table, user, session)
 
 
 def lookup_song_listeners(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
-    """Listeners of one title, merged from its own events alone; by default the title with the most listeners."""
-    table = lookups.listeners_by_song(_typed_events(spark, folder))
+    """Listeners of one title; by default the title with the most listeners."""
+    table = _stored_lookup(spark, folder, "listeners_by_song")
     if title is None:
-        title = table.groupBy("song").count().orderBy(F.desc("count"), "song").first()["song"]
+        top = table.groupBy("song").count().orderBy(F.desc("count"), "song").first()
+        title = top and top["song"]
     return lookups.lookup_song_listeners(table, title)
 
 
@@ -559,9 +563,8 @@ def immigration_refresh(spark: SparkSession, folder: str) -> DataFrame:
     clean = immigration.clean_immigration(read_table(spark, folder, "immigration_records"))[0]
     months = sorted(r[0] for r in clean.select("immig_month").distinct().collect())
     path = new_run_dir(spark, "immigration_refresh") + "/immigrant_details"
-    order = months[:1] + months
-    for i, m in enumerate(order):
-        immigration.refresh_immigrants(spark, path, clean.where(F.col("immig_month") == m), first=(i == 0))
+    for m in months[:1] + months:
+        immigration.refresh_immigrants(spark, path, clean.where(F.col("immig_month") == m))
     return immigration.read_immigrants(spark, path)
 
 

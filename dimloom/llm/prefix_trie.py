@@ -1,12 +1,13 @@
 """The trie of conversations that begin alike, and how many words their shared openings save.
 
 Every distinct sequence of first turns is a node; the conversations that start with it are its
-members. The trie is peeled from its deepest level: conversations that end there meet the nodes
-that survive from the level below, equal prefixes merge, and each node then loses its last turn and
-goes on as a part of its parent. Counts, leaves and saved words of a subtree travel upwards with it, so
-every node is complete when it is found. A level is one grouped aggregate with a partial step in every
-task, so an opening shared by very many conversations is not gathered in one place. Levels are
-stored as they are found. Their number is that of the turns of the longest conversation.
+members. The trie is peeled from its deepest ends. The last turns of a conversation that it shares with no other
+come off at once, as nothing can merge there. From then on, level by level, the nodes
+that end there meet those that survive from the level below: each survivor loses its last turn and goes
+on as a part of its parent. Leaves and saved words travel upwards with it, so a node is complete when it is
+found. All of this is grouped aggregates with a partial step in every task, so an opening shared by very many
+conversations is not gathered in one place. Levels are stored as they are found; there are as many as
+the most turns that two conversations share.
 
 Turns are taken by ``turn``; equal or null turns follow by role and text, nulls first. Null roles and
 texts count as empty and repeated rows are turns of their own. Rows without a conversation id form one
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from dimloom.workspace import new_run_dir
 
 STEPS = "conv_id long, depth int, node binary, parent binary, words long, ended int"
-NODES = "node binary, parent binary, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long"
+NODES = "node binary, parent binary, depth int, conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long"
 ROOT = b"root"
 IDS_AT_ONCE = 4096
 """Conversation ids are joined in stretches of so many numbers before a digest reads them."""
@@ -123,39 +124,47 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     spark = turns.sparkSession
     folder = new_run_dir(spark, "trie")
-    _steps(turns).repartitionByRange("depth", "conv_id").sortWithinPartitions("depth").write.parquet(f"{folder}/steps")
+    _steps(turns).write.parquet(f"{folder}/steps")
     steps = spark.read.schema(STEPS).parquet(f"{folder}/steps")
-    silent = turns.selectExpr("cast(conv_id as long) conv_id").limit(0)
+    roots = steps.where("depth = 1").select("conv_id", F.lit(0).alias("ended"))
     if conversations is not None:
         named = conversations.selectExpr("cast(conv_id as long) conv_id").distinct()
-        silent = named.join(steps.where("depth = 1").select("conv_id"), "conv_id", "left_anti")
-    root = silent.select("conv_id", F.lit(ROOT).alias("node"), F.lit(None).cast("binary").alias("parent"), F.lit(0).alias("words"), F.lit(1).alias("ended"))
+        roots = roots.union(named.join(roots, "conv_id", "left_anti").withColumn("ended", F.lit(1)))
+    roots = roots.select("conv_id", F.lit(0), F.lit(ROOT), F.lit(None).cast("binary"), F.lit(0).cast("long"), "ended")
+    steps = steps.union(roots)
+
+    found = steps.groupBy("node", "parent", "depth", "words")
+    found = found.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.sum("ended").alias("ended"))
+    found.withColumn("alone", F.col("n_convs") == 1).write.partitionBy("alone").parquet(f"{folder}/found")
+    found = spark.read.schema("node binary, parent binary, depth int, words long, conv_id long, n_convs long, ended long, alone boolean")
+    found = found.parquet(f"{folder}/found")
+    single = found.where("alone")
+    tails = single.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("tails"))
+    found.where("not alone").join(tails, "node", "left").na.fill(0, ["tails"]).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
 
     below = spark.createDataFrame([], NODES)
-    for depth in range(steps.agg(F.max("depth")).first()[0] or 0, -1, -1):
-        here = steps.where(F.col("depth") == depth) if depth else root
-        cut = here.selectExpr("node", "parent", "words", "conv_id", "ended n_convs", "0 n_children", "0 n_leaves", "0 saved_tokens")
-        risen = below.selectExpr("parent", "null", "null", "conv_id", "n_convs", "1", "n_leaves", "saved_tokens")
-        totals = [F.sum(c).cast("long").alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
-        level = cut.union(risen).groupBy("node").agg(F.max("parent").alias("parent"), F.max("words").alias("words"), F.min("conv_id").alias("conv_id"), *totals)
-        level = level.withColumns(
-            {
-                "n_leaves": F.greatest("n_leaves", F.lit(1).cast("long")),
-                "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * F.coalesce("words", F.lit(0)),
-            }
-        )
-        level.drop("words").write.parquet(f"{folder}/nodes/depth={depth}")
-        below = spark.read.schema(NODES).parquet(f"{folder}/nodes/depth={depth}")
-
-    nodes = spark.read.schema(f"{NODES}, depth long").parquet(f"{folder}/nodes")
-    ends = _ends(steps.where("ended = 1").select("node", "conv_id").union(root.select("node", "conv_id")))
+    deepest = shared.agg(F.max("depth")).first()[0]
+    for depth in range(-1 if deepest is None else deepest, -1, -1):
+        here = shared.where(F.col("depth") == depth)
+        here = here.selectExpr("node", "parent", "conv_id", "n_convs", "tails n_children", "tails n_leaves", "(n_convs - 1) * words saved_tokens")
+        risen = below.selectExpr("parent", "null", "null", "0", "1", "n_leaves", "saved_tokens")
+        totals = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
+        level = here.union(risen).groupBy("node").agg(F.max("parent").alias("parent"), F.min("conv_id").alias("conv_id"), *totals)
+        level = level.withColumns({"n_leaves": F.greatest("n_leaves", F.lit(1)), "depth": F.lit(depth)})
+        level.write.parquet(f"{folder}/levels/{depth}")
+        below = spark.read.schema(NODES).parquet(f"{folder}/levels/{depth}")
+
+    nodes = single.selectExpr("node", "parent", "depth", "conv_id", "n_convs", "1 - ended n_children", "1L n_leaves", "0L saved_tokens")
+    if deepest is not None:
+        nodes = nodes.union(spark.read.schema(NODES).option("recursiveFileLookup", True).parquet(f"{folder}/levels"))
     parents = nodes.selectExpr("node parent", "conv_id parent_conv_id")
     return (
         nodes.join(parents, "parent", "left")
-        .join(ends, "node", "left")
+        .join(_ends(steps.where("ended = 1")), "node", "left")
         .select(
             "conv_id",
-            "depth",
+            F.col("depth").cast("long").alias("depth"),
             "parent_conv_id",
             "n_convs",
             "n_children",

@@ -19,6 +19,7 @@ shared file system, HDFS, S3 or Google storage.
 from __future__ import annotations
 
 import gzip
+import io
 import json
 import struct
 import zipfile
@@ -35,7 +36,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.workspace import ensure_checkpoint_dir
+from dimloom.workspace import new_run_dir
 
 REVISIT_BYTES = 1000
 """Payloads from this size on are stored once."""
@@ -237,7 +238,8 @@ def record_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
 def parse_records(data: bytes) -> Iterator[dict]:
     """The WARC records in ``data``, compressed or not."""
     if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
+        with gzip.GzipFile(fileobj=io.BytesIO(data)) as file:  # gzip.decompress copies the rest for each record
+            data = file.read()
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
         body = data.index(b"\r\n\r\n", at) + 4
@@ -290,7 +292,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
 def page_report(packages: DataFrame) -> DataFrame:
     """One row per page in the packages: size and SHA-1 of its payload, its record's type and the page a revisit refers to."""
-    ensure_checkpoint_dir(packages.sparkSession)
+    spark = packages.sparkSession
+    folder = new_run_dir(spark, "page-report")
 
     def page(column: str):
         return F.expr(f"try_cast(substring({column}, {len(RECORD) + 1}) as long)")
@@ -303,7 +306,9 @@ def page_report(packages: DataFrame) -> DataFrame:
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
     )
-    read = read.checkpoint()  # so that the packages are read once
+    # Stored so that the packages are read once and the join below knows how large its sides are.
+    read.write.parquet(folder)
+    read = spark.read.parquet(folder)
     stored = read.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "digest")
     stored = stored.agg(F.max("payload_bytes").alias("stored_bytes"), F.max("payload_digest").alias("stored_digest"))
     return read.join(stored, ["refers_to", "digest"], "left").select(

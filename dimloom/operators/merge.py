@@ -32,15 +32,18 @@ def first_by_order(
     order: list[Column | str],
     values: list[str] | None = None,
     last: bool = False,
+    totals: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per key: the values of the first (or last) row in ``order``.
 
-    Rows whose order columns tie are ranked by their values, ascending.
+    Rows whose order columns tie are ranked by their values, ascending. ``totals``
+    adds aggregates over all rows of a key.
     """
     values = values if values is not None else [c for c in df.columns if c not in keys]
     pick = F.max if last else F.min
-    reduced = df.groupBy(*keys).agg(pick(_pack(order, values)).alias("_pick"))
-    return reduced.select(*keys, *[F.col("_pick.v").getField(c).alias(c) for c in values])
+    totals = totals or {}
+    reduced = df.groupBy(*keys).agg(pick(_pack(order, values)).alias("_pick"), *[c.alias(n) for n, c in totals.items()])
+    return reduced.select(*keys, *[F.col("_pick.v").getField(c).alias(c) for c in values], *totals)
 
 
 def insert_ignore(

@@ -21,6 +21,10 @@ WRITE_MIN_PARTITION = "16KB"
 _MIN_PARTITION_KEY = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
+LOOKUP_ROW_GROUP = 16 << 20
+"""Bytes of a row group in tables laid out for key lookups."""
+
+
 @contextmanager
 def small_write_partitions(spark: SparkSession) -> Iterator[None]:
     """Within the block, let adaptive execution keep small shuffle partitions
@@ -90,13 +94,12 @@ def write_clustered(
     """Lay a table out for key lookups: rows range-partitioned and sorted by
     partition then clustering key, so Parquet min/max statistics let a point
     query skip almost every row group. The ranges include the clustering key, so
-    a partition key with many rows is written by several tasks."""
-    (
-        df.repartitionByRange(*partition_key, *clustering)
-        .sortWithinPartitions(*partition_key, *clustering)
-        .write.mode(mode)
-        .parquet(path)
-    )
+    a partition key with many rows is written by several tasks. Row groups are small, and
+    Bloom filters of the partition key rule out most of those whose range holds a key
+    that they lack."""
+    sorted_rows = df.repartitionByRange(*partition_key, *clustering).sortWithinPartitions(*partition_key, *clustering)
+    filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in partition_key}
+    sorted_rows.write.mode(mode).options(**filters, **{"parquet.block.size": LOOKUP_ROW_GROUP}).parquet(path)
     return path
 
 

@@ -9,7 +9,11 @@ projecting. Missing values are NULL, never NaN or the text 'nan'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.numbers import number_text, truncate_to_int, truncate_toward_zero
@@ -17,6 +21,7 @@ from dimloom.functions.text import split_part_text
 from dimloom.operators.keys import surrogate_key
 from dimloom.operators import profile as prof
 from dimloom.operators.sinks import write_parquet, write_partitioned
+from dimloom.workspace import path_exists
 
 # Source name -> cleaned name of the arrival records.
 IMMIGRATION_RENAMES = {
@@ -302,44 +307,60 @@ def arrivals_by_state(records: DataFrame, demographics: DataFrame) -> DataFrame:
 
 
 ROW_KEY = "_row_key"
+TRAVELLERS_DDL = (
+    "city_code INT, country_code INT, age INT, gender STRING, occupation STRING, birth_year INT, date_to_stay STRING, "
+    "INSnum STRING, admission_number BIGINT, admission_class STRING, immigrant_id BIGINT"
+)
+
+
+@contextmanager
+def _traveller_table(spark: SparkSession, path: str, buckets: int) -> Iterator[str]:
+    """A catalog name for the files at ``path``, which tells Spark that they are bucketed by row digest.
+
+    Only the name is dropped afterwards; the files stay.
+    """
+    name = f"travellers_{uuid4().hex}"
+    columns = f"{TRAVELLERS_DDL}, {ROW_KEY} BINARY"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({ROW_KEY}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
 
+def row_key() -> Column:
+    """A 128-bit digest of a traveller's ten columns, which tells NULL from every value."""
+    text = F.to_json(F.struct(*IMMIGRANT_COLUMNS), {"ignoreNullFields": "false"})
+    return F.unhex(F.md5(text)).alias(ROW_KEY)
 
-def refresh_immigrants(spark: SparkSession, table_path: str, batch: DataFrame, first: bool) -> None:
+
+def refresh_immigrants(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = 16) -> None:
     """Append to the traveller table at ``table_path`` the batch's rows that
     differ from every stored row and from each other (NULL equal to NULL).
 
-    The table is append-only: new ids start above the stored maximum, so
-    stored rows and their ids never change, and reloading a batch adds
-    nothing. ``first`` creates the table.
+    The table is created when missing and append-only: new ids start above the stored
+    maximum, so stored rows and their ids never change, and reloading a batch adds nothing.
 
-    Each stored row keeps a 64-bit hash of its ten columns (``_row_key``).
-    A batch is first anti-joined with the stored keys alone, so the stored
-    side contributes one long per row to the shuffle instead of ten columns.
-    Only batch rows whose key is already stored (a true repeat or a hash
-    collision) are compared column by column, against the stored rows with
-    those keys.
+    Rows are stored in ``buckets`` by a digest of their ten columns, always the same number for
+    one table. A batch is dealt to the same buckets and joined there, so stored rows are neither
+    shuffled nor read beyond their digest.
     """
-    rows = batch.select(*IMMIGRANT_COLUMNS).distinct().withColumn(
-        ROW_KEY, F.xxhash64(*[F.col(c) for c in IMMIGRANT_COLUMNS])
-    )
-    if first:
-        base = 0
-        fresh = rows
-    else:
-        stored = spark.read.parquet(table_path)
-        keys = stored.select(ROW_KEY)
-        unseen = rows.join(keys, ROW_KEY, "left_anti")
-        seen = rows.join(keys, ROW_KEY, "left_semi")
-        same_key = stored.join(seen.select(ROW_KEY), ROW_KEY, "left_semi").select(*IMMIGRANT_COLUMNS, ROW_KEY)
-        cond = [seen[ROW_KEY] == same_key[ROW_KEY]] + [seen[c].eqNullSafe(same_key[c]) for c in IMMIGRANT_COLUMNS]
-        fresh = unseen.unionByName(seen.join(same_key, cond, "left_anti"))
-        base = stored.agg(F.coalesce(F.max("immigrant_id") + 1, F.lit(0))).first()[0]
-    fresh = fresh.withColumn("immigrant_id", F.lit(base).cast("long") + F.monotonically_increasing_id())
-    fresh.select(*IMMIGRANT_COLUMNS, "immigrant_id", ROW_KEY).write.mode("errorifexists" if first else "append").parquet(
-        table_path
-    )
+    with _traveller_table(spark, table_path, buckets) as name:
+        stored = spark.table(name)
+        (base,) = stored.agg(F.coalesce(F.max("immigrant_id") + 1, F.lit(0))).first()
+        fresh = new_travellers(batch, stored, buckets)
+        fresh = fresh.withColumn("immigrant_id", F.lit(base).cast("long") + F.monotonically_increasing_id())
+        fresh.select(*IMMIGRANT_COLUMNS, "immigrant_id", ROW_KEY).write.insertInto(name)
+
+
+def new_travellers(batch: DataFrame, stored: DataFrame, buckets: int) -> DataFrame:
+    """The distinct travellers of ``batch``, with their digests, that the bucketed table ``stored`` lacks."""
+    rows = batch.select(*IMMIGRANT_COLUMNS).distinct().select("*", row_key()).repartition(buckets, ROW_KEY)
+    return rows.join(stored.select(ROW_KEY), ROW_KEY, "left_anti")
 
 
 def read_immigrants(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored traveller table, without its row hash."""
-    return spark.read.parquet(table_path).drop(ROW_KEY)
+    """The stored traveller table, without its digests; empty if nothing was ever loaded."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], TRAVELLERS_DDL)
+    return spark.read.schema(TRAVELLERS_DDL).parquet(table_path)

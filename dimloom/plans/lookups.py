@@ -83,26 +83,29 @@ def typed_events(consolidated: DataFrame) -> DataFrame:
     )
 
 
-def _last_per_key(typed: DataFrame, keys: list[str], values: list[str], keep_arrival: bool) -> DataFrame:
-    out = first_by_order(typed, keys, ["_arrival"], [*values, "_arrival"], last=True)
+def _last_per_key(typed: DataFrame, keys: list[str], values: list[str], keep_arrival: bool, with_writes: bool) -> DataFrame:
+    totals = {"writes": F.count(F.lit(1))} if with_writes else None
+    out = first_by_order(typed, keys, ["_arrival"], [*values, "_arrival"], last=True, totals=totals)
     return out if keep_arrival else out.drop("_arrival")
 
 
-def plays_by_session(typed: DataFrame, keep_arrival: bool = False) -> DataFrame:
+# With ``with_writes``, each table also counts how many event rows wrote the key.
+
+
+def plays_by_session(typed: DataFrame, keep_arrival: bool = False, with_writes: bool = False) -> DataFrame:
     """One row per (sessionId, itemInSession): artist, song, length of the last write."""
-    return _last_per_key(typed, ["sessionId", "itemInSession"], ["artist", "song", "length"], keep_arrival)
+    return _last_per_key(typed, ["sessionId", "itemInSession"], ["artist", "song", "length"], keep_arrival, with_writes)
 
 
-def plays_by_user_session(typed: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def plays_by_user_session(typed: DataFrame, keep_arrival: bool = False, with_writes: bool = False) -> DataFrame:
     """One row per (userId, sessionId, itemInSession)."""
-    return _last_per_key(
-        typed, ["userId", "sessionId", "itemInSession"], ["artist", "song", "firstName", "lastName"], keep_arrival
-    )
+    values = ["artist", "song", "firstName", "lastName"]
+    return _last_per_key(typed, ["userId", "sessionId", "itemInSession"], values, keep_arrival, with_writes)
 
 
-def listeners_by_song(typed: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def listeners_by_song(typed: DataFrame, keep_arrival: bool = False, with_writes: bool = False) -> DataFrame:
     """One row per (song, userId); same-titled songs of different artists collapse."""
-    return _last_per_key(typed, ["song", "userId"], ["firstName", "lastName"], keep_arrival)
+    return _last_per_key(typed, ["song", "userId"], ["firstName", "lastName"], keep_arrival, with_writes)
 
 
 def lookup_session_item(table: DataFrame, session: int, item: int) -> DataFrame:

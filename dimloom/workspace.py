@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,6 +36,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in a folder, in any store that Spark can reach; none if it does not exist."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in store.listStatus(p)] if store.exists(p) else []
+
+
+def content_mark(spark: SparkSession, path: str) -> str:
+    """A mark that changes when files below ``path`` are added, removed or rewritten. No file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    count, mark = files.agg(F.count(F.lit(1)), total).first()
+    return f"{count}_{mark}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder of the session."""
     sc = spark.sparkContext

@@ -206,10 +206,24 @@ def test_dense_ids_cover_every_row_once(spark):
     assert sorted(r.id for r in out) == list(range(len(rows)))
 
 
-def test_lookups_merge_only_the_events_of_their_key(spark, data_dir):
-    found = jobs.lookup_session_item(spark, f"{data_dir}/sf0.001", 1, 2)
-    plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert "Aggregate" in plan and plan.index("Aggregate") < plan.index("Filter")
+def test_lookups_read_their_stored_table(spark, data_dir):
+    for lookup, key in ((jobs.lookup_session_item, (1, 2)), (jobs.lookup_session_playlist, ()), (jobs.lookup_song_listeners, ())):
+        first = lookup(spark, f"{data_dir}/sf0.001", *key)
+        again = lookup(spark, f"{data_dir}/sf0.001", *key)
+        assert first.inputFiles() and sorted(first.inputFiles()) == sorted(again.inputFiles())
+        assert not any("event_csv" in f for f in again.inputFiles())
+        assert "Aggregate" not in again._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lookup_tables_follow_their_event_files(spark, data_dir, tmp_path):
+    events = spark.read.parquet(f"{data_dir}/sf0.001/event_csv.parquet")
+    path, one = str(tmp_path / "event_csv.parquet"), events.where("artist <> '' and song <> ''").limit(1)
+    (play,) = one.selectExpr("cast(sessionId as double) s", "cast(itemInSession as double) i", "song").collect()
+    events.limit(0).write.parquet(path)
+    assert jobs.lookup_song_listeners(spark, str(tmp_path)).count() == 0
+    assert jobs.lookup_session_item(spark, str(tmp_path)).count() == jobs.lookup_session_playlist(spark, str(tmp_path)).count() == 0
+    one.write.mode("append").parquet(path)
+    assert jobs.lookup_session_item(spark, str(tmp_path), int(play.s), int(play.i)).first().song == play.song
 
 
 def test_columns_conform_by_position(spark):

@@ -89,16 +89,36 @@ def test_backfill_empties_hours_whose_plays_are_gone(spark, tmp_path):
     assert sorted(r.plays for r in hourly_counts(spark, path).collect()) == [1, 1]
 
 
-def test_stream_loads_parts_and_skips_copies_of_a_log_file(spark, tmp_path):
+def test_stream_knows_the_lines_of_a_log_file(spark, tmp_path):
     landing, catalog = tmp_path / "landing", _catalog(spark)
     songs, artists = keyed_star.keyed_songs(catalog), keyed_star.keyed_artists(catalog)
     paths = str(tmp_path / "fact"), str(tmp_path / "checkpoint")
-    for name, lines, stored in (("1.json", [{}, {}], 2), ("2.json", [{}, {}], 2), ("3.json", [{}], 3)):
-        _land(landing, "day", name, *lines)
+    first, second, third = {"ts": START}, {"ts": START + 1000}, {"ts": START + 2000, "song": None}
+    steps = [
+        ("day", [first, first, second, {"page": "Home"}], 3),  # a repeated line is a play of its own
+        ("day", [first, first, second], 3),  # the same lines again
+        ("day", [second, first], 3),  # again, but divided into other parts
+        ("day", [first], 3),
+        ("day", [second, third, third], 5),  # a part with new lines
+        ("day", [first, first, first], 6),  # more copies than any file before
+        ("next", [first], 7),  # the line in another log file
+    ]
+    for number, (log_file, lines, stored) in enumerate(steps):
+        _land(landing, log_file, f"{number}.json", *lines)
         stream_log_songplays(spark, str(landing), songs, artists, *paths, file_column_from_partition=True)
         assert read_fact(spark, paths[0]).count() == stored
 
 
+def test_replayed_batches_store_nothing(spark, tmp_path):
+    landing, fact = tmp_path / "landing", str(tmp_path / "fact")
+    _land(landing, "day", "1.json", {"ts": START}, {"ts": START, "sessionId": 8}, {"ts": START + HOUR, "location": None})
+    for attempt in range(2):  # a lost checkpoint offers every file again
+        hourly_stream.stream_hourly_songplays(
+            spark, str(landing), _catalog(spark), fact, str(tmp_path / f"checkpoint{attempt}"), file_column_from_partition=True
+        )
+        assert spark.read.parquet(fact).count() == 3
+
+
 def test_hourly_stream_ignores_the_order_of_files(spark, tmp_path):
     files = {"a": [{"level": "paid", "ts": START}], "b": [{"level": "free", "ts": START}, {"ts": START - HOUR}]}
     results = []

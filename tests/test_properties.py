@@ -54,10 +54,10 @@ def test_refresh_keeps_stored_ids(spark, folder, tmp_path):
     clean = jobs.clean_immigration(spark, folder)
     path = os.path.join(str(tmp_path), "travellers")
     first = clean.where(F.col("immig_month") <= 6)
-    immigration.refresh_immigrants(spark, path, first, first=True)
+    immigration.refresh_immigrants(spark, path, first)
     before = sorted(immigration.read_immigrants(spark, path).collect())
-    immigration.refresh_immigrants(spark, path, clean, first=False)
-    immigration.refresh_immigrants(spark, path, clean, first=False)
+    immigration.refresh_immigrants(spark, path, clean)
+    immigration.refresh_immigrants(spark, path, clean)
     after = immigration.read_immigrants(spark, path)
     assert set(before) <= set(after.collect())
     assert after.count() == clean.select(*immigration.IMMIGRANT_COLUMNS).distinct().count()
@@ -155,9 +155,9 @@ def test_refresh_separates_rows_that_share_a_hash(spark, tmp_path):
     key = F.xxhash64(*[F.col(c) for c in immigration.IMMIGRANT_COLUMNS])
     assert a.select(key).first()[0] == b.select(key).first()[0]
     path = str(tmp_path / "t")
-    immigration.refresh_immigrants(spark, path, a, first=True)
-    immigration.refresh_immigrants(spark, path, b, first=False)
-    immigration.refresh_immigrants(spark, path, a.unionByName(b), first=False)
+    immigration.refresh_immigrants(spark, path, a)
+    immigration.refresh_immigrants(spark, path, b)
+    immigration.refresh_immigrants(spark, path, a.unionByName(b))
     out = immigration.read_immigrants(spark, path)
     assert out.count() == 2
     assert out.select("immigrant_id").distinct().count() == 2
