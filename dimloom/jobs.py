@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators import profile as prof
@@ -363,9 +363,12 @@ def _typed_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidate_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the consolidated CSV and return what was written."""
-    path = new_run_dir(spark, "consolidate_events") + "/consolidated_events"
-    write_csv_quoted(lookups.consolidate_events(_events(spark, folder)), path, single_file=False)
+    """Write the consolidated CSV, report its number of data rows in ``report``, and return what was written."""
+    run = new_run_dir(spark, "consolidate_events")
+    path, seen = f"{run}/consolidated_events", Observation()
+    events = lookups.consolidate_events(_events(spark, folder)).observe(seen, F.count(F.lit(1)).alias("data_rows"))
+    write_csv_quoted(events, path, single_file=False)
+    write_parquet(spark.createDataFrame([(seen.get["data_rows"],)], "data_rows bigint"), f"{run}/report")
     return (
         spark.read.option("header", "true")
         .option("escape", '"')

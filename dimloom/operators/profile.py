@@ -100,8 +100,8 @@ def _moments(df: DataFrame, cols: list[str]) -> dict[str, dict]:
 def profile_numeric(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles, max of every numeric column.
 
-    Quartiles are exact (linear interpolation at (n-1)p, computed with
-    distributed ranking) unless ``approximate`` is set, in which case each
+    Quartiles are exact (linear interpolation at (n-1)p, found by
+    counting in ever narrower ranges) unless ``approximate`` is set, in which case each
     quartile is a column value within count/accuracy ranks of the exact one.
     """
     spark = df.sparkSession
@@ -113,7 +113,7 @@ def profile_numeric(df: DataFrame, approximate: bool = False, accuracy: int = 10
     if approximate:
         qs = approx_quantiles(df, cols, probs, accuracy)
     else:
-        qs = exact_quantiles(df, cols, probs, {c: stats[c]["count"] for c in cols})
+        qs = exact_quantiles(df, cols, probs, {c: (stats[c]["count"], stats[c]["min"], stats[c]["max"]) for c in cols})
     rows = [
         (
             c,
@@ -139,11 +139,13 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 def profile_duplicates(df: DataFrame, table_name: str, ignore: list[str] | None = None) -> DataFrame:
     """rows, distinct_rows, repeats and has_repeats over all columns but ``ignore``.
 
-    Copies are collapsed by a grouped count with a map-side partial step, so
-    a huge group of copies is reduced inside each task.
+    Rows are told apart by 128 bits of hashes that also cover which columns are NULL, so a
+    distinct row costs the shuffle two numbers, however wide the table is. Copies are
+    counted within each task first.
     """
-    cols = [c for c in df.columns if c not in (ignore or [])]
-    groups = df.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("n"))
+    cols = [_q(c) for c in df.columns if c not in (ignore or [])]
+    row = [*cols, *(c.isNull() for c in cols)]
+    groups = df.groupBy(F.xxhash64(*row), F.xxhash64(F.lit(1), *row)).agg(F.count(F.lit(1)).alias("n"))
     summary = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return summary.select(
         F.lit(table_name).alias("table_name"),
@@ -164,7 +166,7 @@ def impute_median(
     """Fill NULL/NaN in ``numeric`` columns with each column's median, then drop
     rows with NULL in any ``text`` column.
 
-    Medians are exact by default (distributed ranking); with ``approximate``
+    Medians are exact by default; with ``approximate``
     they come from ``percentile_approx`` within n/accuracy ranks.
     """
     if approximate:

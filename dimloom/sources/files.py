@@ -69,6 +69,11 @@ def scan_recursive(spark: SparkSession, path: str, pattern: str = "*.json") -> t
     return _with_file(df, "file_path"), len(df.inputFiles())
 
 
+def files_found(spark: SparkSession, scans: dict[str, DataFrame]) -> DataFrame:
+    """``source`` and ``files``: how many files each scan found, from its file index."""
+    return spark.createDataFrame([(name, len(scan.inputFiles())) for name, scan in scans.items()], "source string, files bigint")
+
+
 def scan_csv_dir(spark: SparkSession, path: str, file_column: str = "csv_file", sep: str = ",") -> DataFrame:
     """Every CSV file below ``path`` as text columns, skipping each header.
 

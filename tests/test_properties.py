@@ -1,13 +1,16 @@
 """Properties of jobs whose exact output is open (surrogate ids, approximate
 quantiles, incremental loads)."""
 
+import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dimloom import jobs
-from dimloom.operators.profile import impute_median, profile_numeric
+from dimloom.operators.profile import impute_median, profile_duplicates, profile_numeric
+from dimloom.operators.quantiles import exact_quantiles
 from dimloom.plans import immigration
 
 
@@ -176,3 +179,28 @@ def test_ordered_batches_equal_one_load(spark, data_dir):
     stored = spark.createDataFrame(stored.collect(), stored.schema)
     merged = keyed_star.users_level_upsert(stored, late)
     assert sorted(merged.collect()) == sorted(keyed_star.users_level_upsert(None, log).collect())
+
+
+def test_quantiles_of_awkward_values(spark):
+    rng = np.random.default_rng(8)
+    columns = {
+        "wide": np.concatenate([10.0 ** rng.uniform(-300, 300, 500), -(10.0 ** rng.uniform(-300, 300, 500))]),
+        "largest": np.array([1.7976931348623157e308, -1.7976931348623157e308, 5e-324, 0.0] * 250),
+        "endless": np.concatenate([[math.inf] * 300, [-math.inf] * 300, rng.standard_normal(400)]),
+        "few": rng.integers(0, 3, 1000).astype(float),
+        "none": np.full(1000, math.nan),
+    }
+    frame = spark.createDataFrame([tuple(map(float, row)) for row in zip(*columns.values())], ", ".join(f"{c} double" for c in columns))
+    found = exact_quantiles(frame.repartition(5), list(columns), [0.0, 0.25, 0.5, 0.999])
+    for name, values in columns.items():
+        ordered = sorted(values)
+        for p in (0.0, 0.25, 0.5, 0.999):
+            low, high = ordered[math.floor(999 * p)], ordered[math.ceil(999 * p)]
+            expected = low if low == high else low + (high - low) * (999 * p - math.floor(999 * p))
+            assert found[name, p] == (None if name == "none" else expected)
+
+
+def test_repeats_tell_nulls_apart(spark):
+    rows = [("a", None), (None, "a"), ("a", None), (None, None), ("", None)]
+    report = profile_duplicates(spark.createDataFrame(rows, "x string, y string"), "t").first()
+    assert (report.rows, report.distinct_rows, report.repeats, report.has_repeats) == (5, 4, 1, True)
