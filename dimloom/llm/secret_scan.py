@@ -6,13 +6,14 @@ characters that holds letters and digits is a candidate. Its encoding is inferre
 (hexadecimal, capitals and digits, or base 64), and three tests ask whether it
 could be text or an identifier after all:
 
-* chi-squared: is the alphabet used as evenly as by random characters, and more
+* chi-squared: is the alphabet, without regard to case, used as evenly as by random characters, and more
   evenly than by written text of that length?
-* runs: do characters of the alphabet's two halves alternate as random ones do?
+* runs: do capitals, small letters and digits take turns more often than in names and paths? There, words
+  make long runs, and even names in mixed case change twice a word only.
 * serial correlation: does a character say nothing about the next one?
 
-A candidate counts as random only if all three say so, so its largest p-value
-stands for it. Longer strings give smaller p-values; within each range of lengths
+The first two are standard scores against plain text, and their sum is one again; the third can only
+rule a candidate out. Longer strings give smaller p-values; within each range of lengths
 the share of false finds is held at ``FALSE_SHARE`` (Benjamini-Hochberg), over the
 candidates of all documents.
 
@@ -37,13 +38,16 @@ KINDS = {
 SIGNS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": "AKIA[A-Z0-9]{16}", "hex": "[0-9a-f]{24}"}
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 
-#: Name, form, alphabet, and how often two characters of written text or plain identifiers are equal in it.
+#: Name, form and alphabet; then, for plain text in it, how often two characters are equal but for case, and
+#: the share of characters that begin a new run. In names of the third encoding that is so for two characters a word.
 ENCODINGS = (
-    ("hex", "[0-9a-f]+", "0123456789abcdef", 0.15),
-    ("base32", "[A-Z0-9]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 0.09),
-    ("base64", ".+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.07),
+    ("hex", "[0-9a-f]+", "0123456789abcdef", 0.15, 0.2),
+    ("base32", "[A-Z0-9]+", "abcdefghijklmnopqrstuvwxyz0123456789", 0.09, 0.15),
+    ("base64", ".+", "abcdefghijklmnopqrstuvwxyz0123456789+/", 0.052, 0.36),
 )
-#: Largest deviation of the runs and serial tests, per root of the length, that still counts as random.
+#: How much the share of characters that begin a run varies from name to name, times the root of the length.
+RUNS_DEVIATION = 0.4
+#: Largest serial correlation that still counts as random.
 TOLERANCE = 0.9
 FALSE_SHARE = 0.05
 #: Lengths from which a new range starts.
@@ -84,23 +88,24 @@ def _located(df: DataFrame, text: Column, name: str, pattern: str, group: int, s
 def _tested(df: DataFrame, tokens: str, name: str) -> DataFrame:
     """Add ``name``: start, length and ``p`` of every candidate that holds letters and digits."""
     encodings = ", ".join(
-        f"named_struct('form', '^{form}$', 'alphabet', '{alphabet}', 'size', {len(alphabet)}, 'repeats', {repeats}D)"
-        for _, form, alphabet, repeats in ENCODINGS
+        f"named_struct('form', '^{form}$', 'alphabet', '{alphabet}', 'size', {len(alphabet)}, 'repeats', {repeats}D, 'runs', {runs}D)"
+        for _, form, alphabet, repeats, runs in ENCODINGS
     )
     steps = {
         # The encoding, and the place of each character in its alphabet; "-" and "_" stand for "+" and "/".
         "_read": f"""transform(filter({tokens}, t -> t.value rlike '[0-9]' and t.value rlike '[A-Za-z]'),
             t -> named_struct('t', t, 'e', filter(array({encodings}), e -> t.value rlike e.form)[0]))""",
-        "_placed": """transform(_read, r -> named_struct('t', r.t, 'n', double(r.t.length), 'size', double(r.e.size), 'repeats', r.e.repeats,
-            'at', transform(split(translate(r.t.value, '-_=', '+/'), ''), c -> instr(r.e.alphabet, c) - 1)))""",
-        "_counted": """transform(_placed, r -> named_struct('t', r.t, 'n', r.n, 'size', r.size, 'repeats', r.repeats,
+        "_placed": """transform(_read, r -> named_struct('t', r.t, 'n', double(r.t.length), 'size', double(r.e.size), 'repeats', r.e.repeats, 'usual', r.e.runs,
+            'plain', double(char_length(translate(r.t.value, '-_=+/', ''))),
+            'runs', double(size(regexp_extract_all(translate(r.t.value, '-_=+/', ''), '[A-Z]+|[a-z]+|[0-9]+', 0))),
+            'at', transform(split(lower(translate(r.t.value, '-_=', '+/')), ''), c -> instr(r.e.alphabet, c) - 1)))""",
+        "_counted": """transform(_placed, r -> named_struct('t', r.t, 'n', r.n, 'size', r.size, 'repeats', r.repeats, 'usual', r.usual, 'plain', r.plain, 'runs', r.runs,
             'squares', aggregate(sequence(0, int(r.size) - 1), 0D, (a, k) -> a + pow(size(filter(r.at, x -> x = k)), 2)),
-            'changes', aggregate(sequence(1, size(r.at) - 1), 0D, (a, i) -> a + if((2 * r.at[i] < r.size) = (2 * r.at[i - 1] < r.size), 0, 1)),
             'products', aggregate(sequence(1, size(r.at) - 1), 0D, (a, i) -> a + (r.at[i] - (r.size - 1) / 2) * (r.at[i - 1] - (r.size - 1) / 2))))""",
         # Standard scores. Text has a chi-squared value of size - 1 + extra on average.
         "_scored": f"""transform(_counted, r -> named_struct('t', r.t, 'scores', array(
-            (r.squares * r.size / r.n - r.n - (r.size - 1) - r.n * (r.size * r.repeats - 1)) / sqrt(2 * (r.size - 1 + 2 * r.n * (r.size * r.repeats - 1))),
-            abs(2 * r.changes - (r.n - 1)) / sqrt(r.n - 1) - {TOLERANCE} * sqrt(r.n),
+            ((r.squares * r.size / r.n - r.n - (r.size - 1) - r.n * (r.size * r.repeats - 1)) / sqrt(2 * (r.size - 1 + 2 * r.n * (r.size * r.repeats - 1)))
+                + (r.usual * (r.plain - 1) - (r.runs - 1)) / ({RUNS_DEVIATION} * sqrt(r.plain - 1))) / sqrt(2),
             abs(12 * r.products / (r.size * r.size - 1)) / sqrt(r.n - 1) - {TOLERANCE} * sqrt(r.n))))""",
         # The share of a normal distribution below the largest score, by the usual logistic approximation.
         name: """transform(_scored, r -> named_struct('start', r.t.start, 'length', r.t.length,

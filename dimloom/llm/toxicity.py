@@ -204,8 +204,11 @@ class ToxicityModel:
 
 
 def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, batch: int = 128, rate: float = 0.01, seed: int = 0) -> ToxicityModel:
-    """Fit a model to texts labelled 1 (toxic) or 0."""
+    """Fit a model to texts labelled 1 (toxic) or 0. Without any text, the model gives every text the least score."""
     model, rng, words = ToxicityModel(seed), np.random.default_rng(seed), Words()
+    if not texts:
+        model.scale, model.shift = 0.0, -np.inf
+        return model
     numbers = [words.numbers(t or "") for t in texts]
     word, groups, counts = words.take_new()
     ends = np.cumsum(counts)

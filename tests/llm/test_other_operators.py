@@ -93,6 +93,15 @@ def test_toxicity_learns_words_and_their_forms(spark):
     assert len(scored) == 1202 and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_toxicity_without_anything_to_learn_from(spark):
+    texts = spark.createDataFrame([(0, "some text"), (1, None), (2, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, None), (7, 1)], "doc_id long, toxic int")
+    for rows in (labels, labels.limit(0)):
+        found = toxicity.held_out_scores(texts, rows).collect()
+        assert len(found) == 3 and all(r.score < 1e-12 and r.predicted == 0 for r in found)
+    assert toxicity.held_out_scores(texts.limit(0), labels).count() == 0
+
+
 def test_gradients_agree_with_differences():
     model, rng = toxicity.ToxicityModel(1), np.random.default_rng(1)
     x, real, toxic = rng.standard_normal((5, 3, 6 * toxicity.UNITS)), np.ones((5, 3), bool), np.array([1, 0, 1])
