@@ -6,41 +6,41 @@ for each level up to its own. To read a count, the filter is asked for level 1,
 and so on until it says no. A pair's probability mixes its own count with that of
 its second word.
 
-The filter needs about 8 bits for each n-gram and level and grows with the corpus.
-It is built in parts, one task each. Up to ``PIECE_BYTES`` it is broadcast. A larger
-one stays where it is stored: the different n-grams of some texts are sent to the
-parts that hold them, and their levels come back to the texts, so that no process
-ever holds more than one part. Counting and asking need one row of packed numbers
-for each part and batch of texts, however often a word occurs.
+The filter grows with the corpus, so it is never in one place. Texts are taken in groups, and
+the different n-grams of a group are sent to the parts of the filter, with their counts in
+training texts. A part adds up the counts, builds its filter, asks it for the n-grams of every group
+and sends the levels back, with the exact counts of single words. There each group meets its
+texts again and is scored. Each n-gram of a group thus travels once, however often it occurs, and no
+process holds more than one part or one group. This way is the same at every size.
 
 Tokens are runs of anything but ASCII white space, lower-cased in A-Z only, and one
 end after each text. They are told apart by 64-bit hashes. Null texts count as
 empty: they hold the end alone. Other columns than the id and the text are ignored.
+The documents are read twice and have to come in the same order; the result of a shuffle should
+be stored first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.workspace import ensure_checkpoint_dir
+from dimloom.workspace import new_run_dir
 
-#: Largest filter that is broadcast.
-PIECE_BYTES = 160 << 20
 #: Text bytes whose n-grams are counted in one part of the filter.
-PART_BYTES = 8 << 20
+PART_BYTES = 16 << 20
+#: Text bytes of a group.
+GROUP_BYTES = 4 << 20
+#: Bits of the filter for each n-gram and level.
 BITS = 8
 PROBES = 4
 #: Weight of the single word's probability beside the counts of pairs, in tokens.
 PRIOR = 20.0
-#: Most frequent words whose exact counts are broadcast; the others are joined.
-FREQUENT = 200_000
-_TEXT_PART = 1 << 21
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x5851F42D4C957F2D)
@@ -76,17 +76,6 @@ def pairs(words: np.ndarray) -> np.ndarray:
     return _mix(np.r_[END, words[:-1]] * _BASE + words)
 
 
-def _text_parts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[bytes]]]:
-    """Runs of rows with about ``_TEXT_PART`` bytes of text: first row, row after the last, texts."""
-    texts, size, first = [], 0, 0
-    for i, text in enumerate(batch.column("text"), 1):
-        texts.append(text.as_py() or b"")
-        size += len(texts[-1])
-        if size >= _TEXT_PART or i == len(batch):
-            yield first, i, texts
-            texts, size, first = [], 0, i
-
-
 def _counted(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different n-grams in order, and the sum of each one's counts."""
     order = np.argsort(grams)
@@ -103,10 +92,10 @@ def _places(grams: np.ndarray, level: int, bits: np.ndarray | int) -> Iterator[n
         yield (a + np.uint64(i) * step) % bits
 
 
-def build_part(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def build_part(grams: np.ndarray, counts: np.ndarray, bits: int = BITS) -> np.ndarray:
     """A Bloom filter, as bytes, that holds every n-gram at each level up to that of its count."""
     levels = np.frexp(counts.astype(np.float64))[1]
-    size = -(-int(levels.sum()) * BITS // 8) + 8
+    size = -(-int(levels.sum()) * bits // 8) + 8
     found = np.zeros(8 * size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         for place in _places(grams[levels >= level], level, np.uint64(8 * size)):
@@ -114,237 +103,180 @@ def build_part(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(found, bitorder="little")
 
 
-def _part_of(grams: np.ndarray, parts: int) -> np.ndarray:
-    """The part of the hash space that each n-gram lies in; parts follow the order of the hashes."""
-    return (grams >> np.uint64(64 - (parts.bit_length() - 1))).astype(np.int64) if parts > 1 else np.zeros(len(grams), np.int64)
-
-
-def count_ngrams(documents: DataFrame, parts: int) -> DataFrame:
-    """One row for each part of the hash space: its ``filter``, and exact counts of its words.
-
-    ``part``, ``filter``, ``words``, ``counts`` and ``tokens``, their sum. ``parts`` is a power of 2.
-    """
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, texts in _text_parts(batch):
-                words, _ = tokens(texts)
-                rows = []
-                for kind, grams in enumerate((words, pairs(words))):
-                    grams, counts = _counted(grams, np.ones(len(grams), np.uint32))
-                    bounds = np.searchsorted(_part_of(grams, parts), np.arange(parts + 1))
-                    rows += [(p, kind, grams[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-                kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "kind", "grams", "counts"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row(part: int, held: list) -> pa.RecordBatch:
-            words, counts = gathered(held, 0)
-            grams, times = gathered(held, 1)
-            both = build_part(np.r_[words, grams], np.r_[counts, times])
-            columns = [pa.array([part], pa.int32()), pa.array([both.tobytes()], pa.binary())]
-            columns += [pa.array([x.astype(np.int64)], pa.list_(pa.int64())) for x in (words.view(np.int64), counts)]
-            return pa.RecordBatch.from_arrays([*columns, pa.array([int(counts.sum())])], ["part", "filter", "words", "counts", "tokens"])
-
-        def gathered(held: list, kind: int) -> tuple[np.ndarray, np.ndarray]:
-            own = [x for x in held if x[0] == kind]
-            grams = np.frombuffer(b"".join(x[1] for x in own), np.uint64)
-            return _counted(grams, np.frombuffer(b"".join(x[2] for x in own), np.uint32).astype(np.uint64))
-
-        now, held = None, []
-        for batch in batches:
-            for part, kind, grams, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if part != now and held:
-                    yield row(now, held)
-                    held = []
-                now = part
-                held.append((kind, grams, counts))
-        if held:
-            yield row(now, held)
-
-    blobs = documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(split, "part int, kind int, grams binary, counts binary")
-    dealt = blobs.repartition(parts, "part").sortWithinPartitions("part")
-    return dealt.mapInArrow(merge, "part int, filter binary, words array<long>, counts array<long>, tokens long")
-
-
-def broadcast_filter(counted: DataFrame, parts: int, total: int) -> Broadcast:
-    """The filter of ``total`` bytes: the first bit and the bits of every part, and the bytes."""
-    first, bits, held, at = np.zeros(parts, np.uint64), np.zeros(parts, np.uint64), np.zeros(total, np.uint8), 0
-    for r in counted.select("part", "filter").toLocalIterator():
-        size = len(r["filter"])
-        held[at : at + size] = np.frombuffer(r["filter"], np.uint8)
-        first[r["part"]], bits[r["part"]], at = 8 * at, 8 * size, at + size
-    return counted.sparkSession.sparkContext.broadcast((first, bits, held))
-
-
-def _read_levels(grams: np.ndarray, first: np.ndarray, bits: np.ndarray, held: np.ndarray) -> np.ndarray:
-    """The levels of some n-grams, each asked for in the ``bits`` bits of ``held`` from ``first`` on."""
-    level = np.zeros(len(grams), np.uint8)
-    left, asked = np.flatnonzero(bits > 0), 0
+def read_levels(grams: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """The levels of some n-grams, as a filter knows them; 0 for those that it does not hold."""
+    level, left, asked = np.zeros(len(grams), np.uint8), np.arange(len(grams)), 0
     while len(left):
         asked += 1
-        own, start = grams[left], first[left]
         there = np.arange(len(left))
-        for place in _places(own, asked, bits[left]):
-            bit = start[there] + place[there]
+        for place in _places(grams[left], asked, np.uint64(8 * len(held))):
+            bit = place[there]
             there = there[(held[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0]
         left = left[there]
         level[left] = asked
     return level
 
 
-def _level_counts(level: np.ndarray) -> np.ndarray:
-    """The middle of each level; 0 for n-grams that the filter does not hold."""
-    return np.where(level > 0, 0.75 * 2.0**level, 0.0)
+def level_counts(level: np.ndarray) -> np.ndarray:
+    """The middle of the whole numbers in each level: 1, 2.5, 5.5 and so on; 0 for level 0."""
+    return np.where(level > 0, 0.75 * 2.0**level - 0.5, 0.0)
 
 
-def read_counts(grams: np.ndarray, pieces: list, parts: int) -> np.ndarray:
-    """The counts of some n-grams as the filter knows them: 0, or the middle of their level."""
-    level, part = np.zeros(len(grams), np.uint8), _part_of(grams, parts)
-    for piece in pieces:
-        first, bits, held = piece.value
-        level = np.maximum(level, _read_levels(grams, first[part], bits[part], held))
-    return _level_counts(level)
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte: all first bytes, then all second ones. The mostly empty high bytes compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
 
 
-def _asked(words: np.ndarray) -> np.ndarray:
-    """All different n-grams of some tokens, in order."""
-    return np.union1d(words, pairs(words))
+def _from_planes(content: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(content, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def texts_with_levels(rows: DataFrame, counted: DataFrame, parts: int) -> DataFrame:
-    """The texts of ``rows`` in groups, and the levels of each group's n-grams as the stored parts of the filter know them.
+def _groups(batches: Iterator[pa.RecordBatch], group_bytes: int) -> Iterator[tuple[int, pa.RecordBatch, list[bytes]]]:
+    """Groups of rows with about ``group_bytes`` of text: a number that follows from the texts, rows, texts."""
+    for batch in batches:
+        texts, size, first, digest = [], 0, 0, blake2b(digest_size=8)
+        for i, text in enumerate(batch.column("text"), 1):
+            texts.append(text.as_py() or b"")
+            size += len(texts[-1])
+            digest.update(len(texts[-1]).to_bytes(8, "little") + texts[-1])
+            if size >= group_bytes or i == len(batch):
+                yield int.from_bytes(digest.digest(), "little", signed=True), batch.slice(first, i - first), texts
+                texts, size, first, digest = [], 0, i, blake2b(digest_size=8)
 
-    Rows lie together by ``texts``, the number of their group. First come the texts, with
-    ``part`` -1, then the levels as bytes in ``held``, in the order of the n-grams.
-    """
-    schema = "part int, kind int, texts long, held binary, doc_id long, text binary"
-    kinds = {"part": pa.int32(), "kind": pa.int32(), "texts": pa.int64(), "held": pa.binary(), "doc_id": pa.int64(), "text": pa.binary()}
 
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        columns = zip(*rows) if rows else [()] * len(kinds)
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+SENT = "part int, texts long, words binary, word_counts binary, pairs binary, pair_counts binary"
+LEVELS = "part int, texts long, word_levels binary, word_counts binary, pair_levels binary, tokens long, different long"
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
+    names, types = zip(*(c.split() for c in schema.split(", ")))
+    columns = zip(*rows) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types)], list(names))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for begin, end, texts in _text_parts(batch):
-                grams, number = _asked(tokens(texts)[0]), number + 1
-                # The n-grams enter the group's number: should a lost task run again on other rows, no old levels meet new texts.
-                group = int(_mix(grams.sum(keepdims=True) + np.uint64(number)).view(np.int64)[0])
-                bounds = np.searchsorted(_part_of(grams, parts), np.arange(parts + 1))
-                out = [(p, 1, group, grams[a:b].tobytes(), None, None) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-                ids = batch.column(0).slice(begin, end - begin).to_pylist()
-                yield batch_of(out + [((group + i) % parts, 2, group, None, doc, text) for i, (doc, text) in enumerate(zip(ids, texts))])
+
+def ngram_levels(documents: DataFrame, parts: int, group_bytes: int = GROUP_BYTES, bits: int = BITS) -> DataFrame:
+    """The levels of the n-grams of every group of texts, one row for each part of the filter that has some.
+
+    ``documents`` has ``text`` (binary) and ``trains``. ``parts`` is a power of 2 and divides the hashes by
+    their first bits, so a group's rows in order of ``part`` hold its n-grams in the order of their hashes.
+    One row of each part also has the number of its ``tokens`` in training texts, and of ``different`` ones.
+    """
+    shift = np.uint64(64 - (parts.bit_length() - 1))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows, texts in _groups(batches, group_bytes):
+            words, sizes = tokens(texts)
+            trains = np.repeat(rows.column("trains").to_numpy(zero_copy_only=False).astype(np.uint32), sizes)
+            found = [_counted(grams, trains) for grams in (words, pairs(words))]
+            part_of = [grams >> shift if parts > 1 else np.zeros(len(grams), np.uint64) for grams, _ in found]
+            out = []
+            for part in np.union1d(*part_of):
+                row = [int(part), number]
+                for (grams, counts), own in zip(found, part_of):
+                    here = slice(*np.searchsorted(own, [part, part + np.uint64(1)]))
+                    row += [_planes(np.diff(grams[here], prepend=np.uint64(0))), _planes(counts[here].astype(np.uint32))]
+                out.append(tuple(row))
+            yield _batch(out, SENT)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, held = None, np.zeros(0, np.uint8)
+        def levels(held: list[tuple]) -> pa.RecordBatch:
+            sent = [[np.cumsum(_from_planes(r[k], np.uint64), dtype=np.uint64) for r in held] for k in (2, 4)]
+            summed = [_counted(np.concatenate(g), np.concatenate([_from_planes(r[k], np.uint32) for r in held]).astype(np.uint64)) for g, k in zip(sent, (3, 5))]
+            (words, counts), (grams, times) = summed
+            bloom = build_part(*(np.concatenate(x)[np.concatenate([counts, times]) > 0] for x in ((words, grams), (counts, times))), bits)
+            out, totals = [], (int(counts.sum()), int((counts > 0).sum()))
+            for (part, number, *_), own_words, own_pairs in zip(held, *sent):
+                exact = counts[np.searchsorted(words, own_words)]
+                content = read_levels(own_words, bloom).tobytes(), _planes(exact), read_levels(own_pairs, bloom).tobytes()
+                out.append((part, number, *content, *totals))
+                totals = 0, 0
+            return _batch(out, LEVELS)
+
+        held: list[tuple] = []
         for batch in batches:
-            out = []
-            for part, kind, group, content, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if kind == 0:
-                    own, held = part, np.frombuffer(content, np.uint8)
-                elif kind == 1:
-                    grams = np.frombuffer(content, np.uint64)
-                    bits = np.full(len(grams), 8 * len(held) if part == own else 0, np.uint64)
-                    out.append((part, kind, group, _read_levels(grams, np.zeros_like(bits), bits, held).tobytes(), None, None))
-                else:
-                    out.append((-1, kind, group, None, doc, text))
-            yield batch_of(out)
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and row[0] != held[0][0]:
+                    yield levels(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield levels(held)
+
+    return documents.mapInArrow(split, SENT).repartition(parts, "part").sortWithinPartitions("part").mapInArrow(answer, LEVELS)
+
 
-    empty = [F.lit(None).cast(t).alias(n) for n, t in (("doc_id", "long"), ("text", "binary"))]
-    filters = counted.select("part", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("texts"), F.col("filter").alias("held"), *empty)
-    sent = filters.union(rows.mapInArrow(ask, schema)).repartition(parts, "part").sortWithinPartitions("part", "kind")
-    return sent.mapInArrow(answer, schema).repartition(parts, "texts").sortWithinPartitions("texts", "part")
+SCORED = "doc_id long, n_tokens long, n_known long, logs double, score double"
 
 
-def score_documents(documents: DataFrame, may_train: Column) -> DataFrame:
+def score_documents(
+    documents: DataFrame, may_train: Column, part_bytes: int = PART_BYTES, group_bytes: int = GROUP_BYTES, bits: int = BITS
+) -> DataFrame:
     """Score all documents by a model of those that ``may_train`` allows.
 
     ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability by exact counts of single tokens, each and one
     unseen token counted once more) and ``score`` (log10 probability by the filter).
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 << max(0, (size // PART_BYTES).bit_length())
-    counted = count_ngrams(documents.where(may_train), parts).checkpoint()
-    sums = (F.sum("tokens"), F.sum(F.size("words")), F.sum(F.length("filter")))
-    total, different, filter_bytes = counted.agg(*(F.coalesce(x, F.lit(0)) for x in sums)).first()
-    exact = counted.select(F.inline(F.arrays_zip("words", "counts")))
-    frequent = exact.orderBy(F.desc("counts"), "words").limit(FREQUENT).toPandas().sort_values("words")
-    context = documents.sparkSession.sparkContext
-    known = context.broadcast((frequent["words"].to_numpy(np.int64), np.log10(frequent["counts"].to_numpy(np.float64) + 1)))
+    parts = 1 << max(0, (size // part_bytes).bit_length())
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.coalesce(may_train, F.lit(False)).alias("trains"))
+    folder = new_run_dir(spark, "ngram-levels")
+    ngram_levels(rows.select("text", "trains"), parts, group_bytes, bits).write.parquet(folder)
+    levels = spark.read.parquet(folder)
+    total, different = levels.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "different"))).first()
     space = float(total + different + 1)
 
-    def score(ids: pa.Array, words: np.ndarray, sizes: np.ndarray, read: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
-        common, logs = known.value
+    def texts_of_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, own, texts in _groups(batches, group_bytes):
+            yield _batch([(-1, number, doc_id, text, None, None) for doc_id, text in zip(own.column("doc_id").to_pylist(), texts)], meeting)
+
+    def score(ids: list[int | None], texts: list[bytes], held: dict[int, tuple]) -> pa.RecordBatch:
+        words, sizes = tokens(texts)
         first = np.cumsum(sizes) - sizes
         own, at = np.unique(words, return_inverse=True)
-        single = read(own)[at]
+        own_pairs, pair_at = np.unique(pairs(words), return_inverse=True)
+        single, pair = (np.frombuffer(b"".join(held[p][k] for p in sorted(held)), np.uint8) for k in (0, 2))
+        if (len(single), len(pair)) != (len(own), len(own_pairs)):
+            raise RuntimeError("the documents came in another order when they were read again")
+        exact = np.concatenate([_from_planes(held[p][1], np.uint64) for p in sorted(held)])[at]
+        single = level_counts(single)[at]
         before = np.r_[0.0, single[:-1]]
         before[first] = single[first + sizes - 1]  # the end, which comes before every text
-        pair = np.minimum(read(pairs(words)), before)
-        score = np.log10((pair + PRIOR * (single + 1) / space) / (before + PRIOR))
-        # Exact counts: the common words here, the others by a join.
-        signed = own.view(np.int64)
-        place = np.minimum(np.searchsorted(common, signed), max(0, len(common) - 1))
-        is_common = common[place] == signed if len(common) else np.zeros(len(own), bool)
-        log = np.where(is_common, logs[place] if len(common) else 0.0, 0.0)[at]
-        rare = ~is_common[at]
-        offsets = np.r_[0, np.cumsum(np.add.reduceat(rare, first, dtype=np.int32))].astype(np.int32)
-        others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[rare].view(np.int64)))
-        columns = [pa.array(sizes), pa.array(np.add.reduceat(log, first)), pa.array(np.add.reduceat(score, first)), others]
-        return pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_tokens", "logs", "score", "others"])
-
-    def with_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, end, texts in _text_parts(batch):
-                yield score(batch.column(0).slice(begin, end - begin), *tokens(texts), lambda grams: read_counts(grams, [whole], parts))
-
-    def with_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def group(ids: list, texts: list[bytes], held: list[bytes]) -> pa.RecordBatch:
-            words, sizes = tokens(texts)
-            asked, counts = _asked(words), _level_counts(np.frombuffer(b"".join(held), np.uint8))
-            if len(asked) != len(counts):
-                raise RuntimeError("the documents changed while they were scored")
-            return score(pa.array(ids, pa.int64()), words, sizes, lambda grams: counts[np.searchsorted(asked, grams)])
-
-        now, ids, texts, held = None, [], [], []
+        pair = np.minimum(level_counts(pair)[pair_at], before)
+        scores = np.log10((pair + PRIOR * (single + 1) / space) / (before + PRIOR))
+        known, logs = (exact > 0).astype(np.int64), np.log10(exact + 1.0)
+        columns = [np.add.reduceat(x, first) for x in (known, logs, scores)]
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes), *map(pa.array, columns)], [c.split()[0] for c in SCORED.split(", ")])
+
+    def score_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, ids, texts, held = None, [], [], {}
         for batch in batches:
-            for number, part, content, doc, text in zip(*(batch.column(c).to_pylist() for c in ("texts", "part", "held", "doc_id", "text"))):
+            for part, number, doc_id, *content in zip(*(c.to_pylist() for c in batch.columns)):
                 if number != now and now is not None:
-                    yield group(ids, texts, held)
-                    ids, texts, held = [], [], []
+                    yield score(ids, texts, held)
+                    ids, texts, held = [], [], {}
                 now = number
                 if part < 0:
-                    ids.append(doc)
-                    texts.append(text)
+                    ids.append(doc_id)
+                    texts.append(content[0])
                 else:
-                    held.append(content)
+                    held[part] = content  # groups of equal texts share a number, and all they hold
         if now is not None:
-            yield group(ids, texts, held)
-
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    if filter_bytes <= PIECE_BYTES:
-        whole, run = broadcast_filter(counted, parts, filter_bytes), with_broadcast
-    else:
-        rows, run = texts_with_levels(rows, counted, parts), with_levels
-    # Stored, so that the row numbers hold whatever is computed again.
-    scored = rows.mapInArrow(run, "doc_id long, n_tokens long, logs double, score double, others array<long>").checkpoint()
-    scored = scored.withColumn("row", F.monotonically_increasing_id())
-    rest = (
-        scored.select("row", F.explode("others").alias("words"))
-        .join(exact, "words")
-        .groupBy("row")
-        .agg(F.sum(F.log10(F.col("counts") + 1)).alias("more"), F.count("*").alias("found"))
-    )
-    n_common = F.col("n_tokens") - F.size("others")
-    return scored.join(rest, "row", "left").select(
+            yield score(ids, texts, held)
+
+    meeting = "part int, texts long, doc_id long, first binary, word_counts binary, pair_levels binary"
+    sent = levels.select("part", "texts", F.lit(None).cast("long").alias("doc_id"), F.col("word_levels").alias("first"), "word_counts", "pair_levels")
+    met = rows.select("doc_id", "text").mapInArrow(texts_of_groups, meeting).union(sent)
+    scored = met.repartition(parts, "texts").sortWithinPartitions("texts", "part").mapInArrow(score_groups, SCORED)
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (n_common + F.coalesce("found", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(space))).alias("base_score"),
+        (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(space))).alias("base_score"),
         "score",
     )
 
