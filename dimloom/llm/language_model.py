@@ -204,7 +204,7 @@ def ngram_levels(documents: DataFrame, parts: int, group_bytes: int = GROUP_BYTE
         if held:
             yield levels(held)
 
-    return documents.mapInArrow(split, SENT).repartition(parts, "part").sortWithinPartitions("part").mapInArrow(answer, LEVELS)
+    return documents.mapInArrow(split, SENT).repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(answer, LEVELS)
 
 
 SCORED = "doc_id long, n_tokens long, n_known long, logs double, score double"
