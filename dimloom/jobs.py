@@ -119,6 +119,12 @@ def related_songs(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return music_reports.related_songs(fact.withColumnRenamed("sessionId", "session_id"), n)
 
 
+def song_skips(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how early listeners break off each song. Repeated log lines count once."""
+    cat, log = _catalog(spark, folder), _log(spark, folder).drop("log_file").distinct()
+    return music_reports.song_skips(keyed_star.keyed_plays(log, keyed_star.keyed_songs(cat), keyed_star.keyed_artists(cat)))
+
+
 def repair_songplay_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Find songs for plays that missed the catalog by spelling, and store the fact with them filled in."""
     cat = _catalog(spark, folder)
@@ -528,6 +534,17 @@ def arrivals_by_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def overstays_by_citizenship(spark: SparkSession, folder: str) -> DataFrame:
+    """Length of stay and late departures per citizenship and visa purpose."""
+    return immigration.overstays_by_citizenship(read_table(spark, folder, "immigration_records"))
+
+
+def linked_trip_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips joined to the traveller, airline and date tables that they refer to."""
+    clean = immigration.clean_immigration(read_table(spark, folder, "immigration_records"))[0]
+    return immigration.linked_trips(spark, clean, new_run_dir(spark, "linked_trip_load"))
+
+
 def immigration_load(spark: SparkSession, folder: str) -> DataFrame:
     shapes, _ = immigration.immigration_load(spark, *_imm_inputs(spark, folder), new_run_dir(spark, "immigration_load"))
     return shapes

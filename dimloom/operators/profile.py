@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom.functions.numbers import nan_to_null
+from dimloom.operators.dedupe import row_digest
 from dimloom.operators.quantiles import approx_quantiles, exact_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -139,13 +140,10 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 def profile_duplicates(df: DataFrame, table_name: str, ignore: list[str] | None = None) -> DataFrame:
     """rows, distinct_rows, repeats and has_repeats over all columns but ``ignore``.
 
-    Rows are told apart by 128 bits of hashes that also cover which columns are NULL, so a
-    distinct row costs the shuffle two numbers, however wide the table is. Copies are
+    Rows are told apart by a digest of 128 bits, so a distinct row costs the shuffle two numbers, however wide the table is. Copies are
     counted within each task first.
     """
-    cols = [_q(c) for c in df.columns if c not in (ignore or [])]
-    row = [*cols, *(c.isNull() for c in cols)]
-    groups = df.groupBy(F.xxhash64(*row), F.xxhash64(F.lit(1), *row)).agg(F.count(F.lit(1)).alias("n"))
+    groups = df.groupBy(*row_digest(df, ignore)).agg(F.count(F.lit(1)).alias("n"))
     summary = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return summary.select(
         F.lit(table_name).alias("table_name"),

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.numbers import number_text, truncate_to_int, truncate_toward_zero
 from dimloom.functions.text import split_part_text
+from dimloom.operators.dedupe import row_digest
 from dimloom.operators.keys import surrogate_key
 from dimloom.operators import profile as prof
+from dimloom.operators.quality import QualityError
 from dimloom.operators.sinks import write_parquet, write_partitioned
 from dimloom.workspace import path_exists
 
@@ -306,6 +308,25 @@ def arrivals_by_state(records: DataFrame, demographics: DataFrame) -> DataFrame:
     return arrivals.join(states, "state_code", "left").withColumn("arrivals_per_1000", rate)
 
 
+def overstays_by_citizenship(records: DataFrame) -> DataFrame:
+    """Visits, median stay and departures after the permitted date, per citizenship and visa purpose.
+
+    Records that are equal but for their row index count once; only the columns used here and a
+    digest of the row are compared. A stay has few different lengths in days, so each group's median is
+    exact and its buffer small. The permitted date is eight digits, MMDDYYYY, from the year 1 on; other texts set no limit.
+    """
+    used = ["i94cit", "i94visa", "arrdate", "depdate", "dtaddto"]
+    visits = records.select(*used, *row_digest(records, ["_c0"])).distinct()
+    permitted = F.when(F.col("dtaddto").rlike(r"\A[0-9]{4}(?!0000)[0-9]{4}\z"), F.expr("cast(try_to_timestamp(dtaddto, 'MMddyyyy') as date)"))
+    limit = F.datediff(permitted, F.lit("1960-01-01").cast("date"))
+    return visits.groupBy("i94cit", "i94visa").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count("depdate").alias("departed"),
+        F.median(F.col("depdate") - F.col("arrdate")).alias("median_days"),
+        F.count_if(F.col("depdate") > limit).alias("overstays"),
+    )
+
+
 ROW_KEY = "_row_key"
 TRAVELLERS_DDL = (
     "city_code INT, country_code INT, age INT, gender STRING, occupation STRING, birth_year INT, date_to_stay STRING, "
@@ -359,6 +380,42 @@ def new_travellers(batch: DataFrame, stored: DataFrame, buckets: int) -> DataFra
     return rows.join(stored.select(ROW_KEY), ROW_KEY, "left_anti")
 
 
+def linked_trips(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:
+    """Write a star of trips and their travellers, airlines and dates below ``out_dir``; return the trips with all they refer to.
+
+    Each dimension holds a row once, NULL equal to NULL. Dates are keyed by their day number. Trips find their
+    traveller and airline by a digest of the columns that make one up, so each costs the join one short key.
+    Fails when a key leads to no dimension row.
+    """
+    out = out_dir.rstrip("/")
+    parts = {"immigrant": IMMIGRANT_COLUMNS, "airline": ["airline", "flight_num"]}
+    clean = clean.select("*", *(F.struct(*columns).alias(f"{name}_row") for name, columns in parts.items()))
+    keyed = clean.withColumns({f"_{name}": F.md5(F.to_json(f"{name}_row", {"ignoreNullFields": "false"})) for name in parts})
+    for name in parts:
+        dimension = surrogate_key(keyed.groupBy(f"_{name}").agg(F.any_value(f"{name}_row").alias("row")), f"{name}_id")
+        write_parquet(dimension.select(f"{name}_id", "row.*", f"_{name}"), f"{out}/{name}s")
+    days = clean.select(F.explode(F.array("arrival_date", "departure_date")).alias("day")).distinct().where("day is not null")
+    epoch = (F.lit("1960-01-01").cast("date"), F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date"))
+    inside = F.col("day").between(F.datediff(epoch[1], epoch[0]), F.datediff(epoch[2], epoch[0]))
+    write_parquet(days.select("day", F.when(inside, F.date_add(epoch[0], F.col("day").cast("int"))).alias("date")), f"{out}/dates")
+
+    stored = {name: spark.read.parquet(f"{out}/{name}s") for name in (*parts, "date")}
+    trips = surrogate_key(keyed.select("arrival_date", "departure_date", *(f"_{name}" for name in parts)), "trip_id")
+    for name in parts:
+        trips = trips.join(stored[name].select(f"_{name}", f"{name}_id"), f"_{name}", "left").drop(f"_{name}")
+    write_parquet(trips, f"{out}/trips")
+    trips = spark.read.parquet(f"{out}/trips")
+    lost = trips.where("immigrant_id is null or airline_id is null").limit(1).count()
+    if lost:
+        raise QualityError("a trip refers to no traveller or airline", [])
+    for name in parts:
+        trips = trips.join(stored[name].drop(f"_{name}"), f"{name}_id")
+    for day in ("arrival_date", "departure_date"):
+        dates = stored["date"].select(F.col("day").alias(day), F.col("date").alias(f"_{day}"))
+        trips = trips.join(dates, day, "left").drop(day).withColumnRenamed(f"_{day}", day)
+    return trips.select("trip_id", "immigrant_id", *IMMIGRANT_COLUMNS, "airline_id", "airline", "flight_num", "arrival_date", "departure_date")
+
+
 def read_immigrants(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored traveller table, without its digests; empty if nothing was ever loaded."""
     if not path_exists(spark, table_path):

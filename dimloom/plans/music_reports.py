@@ -159,6 +159,33 @@ def related_songs(fact: DataFrame, n: int = 10) -> DataFrame:
     return both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select("song_id", "rank", "related_song_id", "sessions")
 
 
+def song_skips(fact: DataFrame, segment_ms: int = 86_400_000) -> DataFrame:
+    """Per song: plays, those broken off by the listener's next play, and the seconds heard.
+
+    ``fact`` has one row per play with ``user_id``, ``sessionId``, ``ts``, ``length`` and ``song_id``. The next
+    play is the first with a later ``ts`` in the same session. It is looked for within
+    the session's day, and only the last plays of a day look at the start of the next one, so a session
+    without end is spread over many tasks.
+    """
+    day = ["user_id", "sessionId", "_day"]
+    rows = fact.select("user_id", "sessionId", F.floor(F.col("ts") / segment_ms).alias("_day"), "ts", "length", "song_id")
+    later = Window.partitionBy(*day).orderBy(F.desc("ts"))
+    above = F.lag("ts").over(later)
+    # Plays of one moment share their successor: the one that the first of them has.
+    rows = rows.withColumn("_above", F.when(above > F.col("ts"), above)).withColumn("_next", F.last("_above", ignorenulls=True).over(later))
+    starts = rows.groupBy(*day).agg(F.min("ts").alias("_start"))
+    starts = starts.withColumn("_then", F.lead("_start").over(Window.partitionBy("user_id", "sessionId").orderBy("_day"))).drop("_start")
+    same_day = [rows[c].eqNullSafe(starts[c]) for c in day]
+    heard = (F.coalesce("_next", "_then") - F.col("ts")) / 1000
+    plays_ = rows.join(starts, same_day).where("song_id is not null").select("song_id", "length", heard.alias("until"))
+    skipped = F.coalesce(F.col("until") < F.col("length"), F.lit(False))
+    return plays_.groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(skipped).alias("skips"),
+        F.sum(F.when(skipped, F.col("until")).otherwise(F.col("length"))).alias("seconds_heard"),
+    )
+
+
 def unmatched_songs(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """(song, artist) pairs played but absent from the catalog, with plays and
     distinct non-empty listener ids.

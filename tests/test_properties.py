@@ -204,3 +204,16 @@ def test_repeats_tell_nulls_apart(spark):
     rows = [("a", None), (None, "a"), ("a", None), (None, None), ("", None)]
     report = profile_duplicates(spark.createDataFrame(rows, "x string, y string"), "t").first()
     assert (report.rows, report.distinct_rows, report.repeats, report.has_repeats) == (5, 4, 1, True)
+
+
+def test_linked_trips_keep_their_columns(spark, data_dir):
+    clean = jobs.clean_immigration(spark, f"{data_dir}/odd")
+    trips = jobs.linked_trip_load(spark, f"{data_dir}/odd").collect()
+    columns = [*immigration.IMMIGRANT_COLUMNS, "airline", "flight_num"]
+    days = [F.date_add(F.lit("1960-01-01").cast("date"), F.col(c).cast("int")).alias(c) for c in ("arrival_date", "departure_date")]
+    expected = clean.select(*columns, *days).collect()
+    assert sorted(repr([r[c] for c in (*columns, "arrival_date", "departure_date")]) for r in trips) == sorted(repr([*r]) for r in expected)
+    assert len({r.trip_id for r in trips}) == len(trips)
+    for key, own in (("immigrant_id", immigration.IMMIGRANT_COLUMNS), ("airline_id", ["airline", "flight_num"])):
+        found = {(r[key], *(r[c] for c in own)) for r in trips}
+        assert len(found) == len({f[0] for f in found}) == len({f[1:] for f in found})
