@@ -1,16 +1,18 @@
 """Near-duplicate embeddings by counted collisions of one-dimensional projections.
 
-Vectors are projected on many random directions. In every direction the projections
-of a label are sorted, and each vector looks at a window around its own value. Only
-the outer ends of a direction are used: few vectors lie there, and a near duplicate
-of one that does mostly lies there too. Pairs are counted over all directions, and
-those that collide often enough are compared exactly.
-
-The ends, the windows and the number of directions come from a bounded sample of
-vectors, each paired with one made to lie at the similarity limit: directions are
-added until ``RECALL`` of these pairs collide ``COLLISIONS`` times. Pairs above the
-limit collide more often. With few dimensions, pairs at the limit may never lie at a
-narrow end together; the ends are then widened until enough pairs collide.
+Vectors are projected on many random directions. Few vectors lie at the outer ends of
+a direction, and a near duplicate of one that does mostly lies there too. The vectors
+of a label that lie at the same two ends are sorted by a third direction, and each
+looks at a window around its own value there. Pairs are counted over all such places,
+and those that collide often enough are compared exactly.
+
+The ends grow narrower as a label grows, so that about ``PLACE_SIZE`` vectors meet in
+a place and the number of pairs grows in proportion to the vectors. The ends and the
+number of directions come from a bounded sample of vectors, each paired with one made
+to lie at the similarity limit: groups of directions are added until ``RECALL`` of
+these pairs collide ``COLLISIONS`` times. Pairs above the limit collide more often.
+With few dimensions, pairs at the limit may never lie at narrow ends together; the
+ends are then widened until enough pairs collide.
 
 Equal vectors of a label form one class and are compared once, and each counts as a
 link of the others. Vectors link only within one label and one number of dimensions.
@@ -36,29 +38,54 @@ RECALL = 0.998
 COLLISIONS = 3
 #: Vectors in the sample that sets the projections.
 SAMPLE = 2000
-#: Vectors of the largest label that should lie at one end of a direction, and the least share that may.
-END_SIZE = 8
-LEAST_SHARE = 1e-4
-#: Most blocks of directions, and those after which ends that are far too narrow are given up.
-MOST_BLOCKS = 1000
-TRIAL_BLOCKS = 20
-_BLOCK = 1024
+#: Vectors of the largest label that should meet at two ends, and the least share of vectors at an end.
+PLACE_SIZE = 4
+LEAST_SHARE = 2e-4
+#: Ends of one group of directions at which a vector lies on average.
+ENDS = 4
+#: Most groups of directions, and those after which ends that are far too narrow are given up.
+MOST_GROUPS = 200
+TRIAL_GROUPS = 10
 
 
 @dataclass(frozen=True)
 class Projections:
-    """Directions in blocks, the value from which an end starts, and half the width of a window."""
+    """Groups of ``width`` directions, the value from which an end starts, and half the width of a window."""
 
     dimensions: int
-    blocks: int
+    width: int
+    groups: int
     end: float
     window: float
 
-    @staticmethod
-    def block(dimensions: int, number: int) -> np.ndarray:
-        """The directions of one block; the same on every machine."""
-        directions = np.random.default_rng([dimensions, number]).standard_normal((dimensions, _BLOCK), np.float32)
-        return directions / np.linalg.norm(directions, axis=0)
+    def group(self, number: int) -> np.ndarray:
+        """The directions of one group; the same on every machine."""
+        return _directions(self.dimensions, self.width, number)
+
+
+def _directions(dimensions: int, width: int, number: int) -> np.ndarray:
+    directions = np.random.default_rng([dimensions, number]).standard_normal((dimensions, width), np.float32)
+    return directions / np.linalg.norm(directions, axis=0)
+
+
+def _two_ends(at_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and both columns, first < second, of every two true values in a row."""
+    row, column = np.nonzero(at_end)
+    found, left = [(row[:0], column[:0], column[:0])], np.arange(len(row))
+    for lag in range(1, at_end.shape[1]):
+        left = left[left + lag < len(row)]
+        left = left[row[left] == row[left + lag]]
+        if not len(left):
+            break
+        found.append((row[left], column[left], column[left + lag]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def shared_places(a: np.ndarray, b: np.ndarray, end: float, window: float) -> np.ndarray:
+    """How often each row of ``a`` collides with the same row of ``b``; both hold values on one group of directions."""
+    row, i, j = _two_ends((np.minimum(np.abs(a), np.abs(b)) >= end) & (a * b > 0))
+    third = (i + j) % a.shape[1]
+    return np.bincount(row[np.abs(a[row, third] - b[row, third]) <= window], minlength=len(a))
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -71,19 +98,21 @@ def fit_projections(sample: np.ndarray, share: float, similarity: float = SIMILA
     noise = np.random.default_rng(n).standard_normal(sample.shape)
     noise = _units(noise - (noise * sample).sum(axis=1, keepdims=True) * sample + 1e-12)
     partner = similarity * sample + np.sqrt(1 - similarity**2) * noise
-    window = float(4 * np.sqrt(2 * (1 - similarity) / n))
-    values = np.abs(sample @ Projections.block(n, 0))
-    share = 0.5 if n == 1 else share  # no other ends: all values are equal but for their sign
+    window = float(2 * np.sqrt(2 * (1 - similarity) / n))
+    share = 0.5 if n == 1 else min(0.5, share)  # one dimension has no other ends: all values are equal but for their sign
     while True:
-        end = float(np.quantile(values, 1 - 2 * share)) if share < 0.5 else 0.0
-        collisions, blocks = np.zeros(len(sample)), 0
-        while blocks < MOST_BLOCKS and (blocks < TRIAL_BLOCKS or collisions.mean() * MOST_BLOCKS >= 3 * COLLISIONS * blocks):
-            directions = Projections.block(n, blocks)
-            a, b = sample @ directions, partner @ directions
-            collisions += ((np.minimum(np.abs(a), np.abs(b)) >= end) & (np.abs(a - b) <= window)).sum(axis=1)
-            blocks += 1
+        width = int(np.ceil(ENDS / (2 * share)))
+        some = sample[: max(100, 4_000_000 // width)]
+        end = float(np.quantile(np.abs(some @ _directions(n, width, 0)), 1 - 2 * share)) if share < 0.5 else 0.0
+        collisions, groups = np.zeros(len(sample)), 0
+        while groups < MOST_GROUPS and (groups < TRIAL_GROUPS or collisions.mean() * MOST_GROUPS >= 3 * COLLISIONS * groups):
+            directions = _directions(n, width, groups)
+            for first in range(0, len(sample), 200):
+                part = slice(first, first + 200)
+                collisions[part] += shared_places(sample[part] @ directions, partner[part] @ directions, end, window)
+            groups += 1
             if np.quantile(collisions, 1 - RECALL, method="lower") >= COLLISIONS:
-                return Projections(n, blocks, end, window)
+                return Projections(n, width, groups, end, window)
         if share >= 0.5:
             raise ValueError(f"no projections of {n} dimensions find pairs of similarity {similarity}")
         share = min(0.5, 2 * share)
@@ -93,27 +122,30 @@ def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
 
 
-def _ends(classes: DataFrame, projections: Projections) -> DataFrame:
-    """One row for each end of a direction that a class lies at: ``place`` (label, direction and side), ``value``, ``node``."""
+def _places(classes: DataFrame, projections: Projections) -> DataFrame:
+    """One row for every two ends at which a class lies: ``place`` (label and ends), ``value`` on a third direction, ``node``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = projections.width
         for batch in batches:
             label, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             vectors = _units(_matrix(batch.column(2), projections.dimensions).astype(np.float64)).astype(np.float32)
-            for number in range(projections.blocks):
-                directions = Projections.block(projections.dimensions, number)
-                for first in range(0, len(vectors), 4096):
-                    values = vectors[first : first + 4096] @ directions
-                    i, j = np.nonzero(np.abs(values) >= projections.end)
-                    value = values[i, j].astype(np.float64)
-                    place = label[first + i] * 2_000_003 + 2 * (number * _BLOCK + j) + (value > 0)
-                    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(value), pa.array(node[first + i])], ["place", "value", "node"])
+            rows = max(1, 4_000_000 // width)
+            for number in range(projections.groups):
+                directions = projections.group(number)
+                for first in range(0, len(vectors), rows):
+                    values = vectors[first : first + rows] @ directions
+                    row, i, j = _two_ends(np.abs(values) >= projections.end)
+                    ends = [2 * k + (values[row, k] > 0) for k in (i, j)]
+                    place = label[first + row] * 2_000_003 + (number * 2 * width + ends[0]) * 2 * width + ends[1]
+                    value = values[row, (i + j) % width].astype(np.float64)
+                    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(value), pa.array(node[first + row])], ["place", "value", "node"])
 
     rows = classes.select(F.xxhash64("label").alias("label"), "node", "embedding")
     return rows.mapInArrow(run, "place long, value double, node long")
 
 
-def _collisions(ends: DataFrame, window: float) -> DataFrame:
+def _collisions(places: DataFrame, window: float) -> DataFrame:
     """Pairs ``a`` < ``b`` once for each window they share. Only a window of sorted rows and one batch are held."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +166,7 @@ def _collisions(ends: DataFrame, window: float) -> DataFrame:
                 keep = (place == place[-1]) & (value >= value[-1] - window)
                 place, value, node = place[keep], value[keep], node[keep]
 
-    return ends.repartition("place").sortWithinPartitions("place", "value").mapInArrow(run, "a long, b long")
+    return places.repartition("place").sortWithinPartitions("place", "value").mapInArrow(run, "a long, b long")
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
@@ -161,9 +193,9 @@ def embedding_links(classes: DataFrame, similarity: float = SIMILARITY) -> DataF
     for dimensions, largest in sizes.groupBy("dimensions").agg(F.max("count")).orderBy("dimensions").collect():
         own = classes.where(F.size("embedding") == dimensions)
         sample = own.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toPandas()["embedding"]
-        share = min(0.02, max(LEAST_SHARE, END_SIZE / largest))
+        share = max(LEAST_SHARE, (PLACE_SIZE / largest) ** 0.5)
         projections = fit_projections(np.stack(sample), share, similarity)
-        collisions = _collisions(_ends(own, projections), projections.window)
+        collisions = _collisions(_places(own, projections), projections.window)
         often = collisions.groupBy("a", "b").count().where(F.col("count") >= COLLISIONS).drop("count")
         found = _verified(often, own, similarity)
         links = found if links is None else links.union(found)

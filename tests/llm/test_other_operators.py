@@ -56,12 +56,23 @@ def test_pairs_of_few_dimensions_collide(dimensions):
     b = embedding_dedup._units(a + 0.3 * rng.standard_normal(a.shape))
     near = (a * b).sum(axis=1) >= embedding_dedup.SIMILARITY
     times = np.zeros(near.sum())
-    for number in range(fitted.blocks):
-        x, y = (v[near] @ fitted.block(dimensions, number) for v in (a, b))
-        times += ((np.minimum(np.abs(x), np.abs(y)) >= fitted.end) & (np.abs(x - y) <= fitted.window)).sum(axis=1)
+    for number in range(fitted.groups):
+        x, y = (v[near] @ fitted.group(number) for v in (a, b))
+        times += embedding_dedup.shared_places(x, y, fitted.end, fitted.window)
     assert near.sum() > 500 and np.mean(times >= embedding_dedup.COLLISIONS) > 0.99
 
 
+def test_candidate_pairs_grow_in_proportion(spark):
+    rng = np.random.default_rng(5)
+    candidates = []
+    for size in (4000, 16000):
+        vectors = rng.standard_normal((size, 48)).astype("f4")
+        fitted = embedding_dedup.fit_projections(vectors[:1000], (embedding_dedup.PLACE_SIZE / size) ** 0.5)
+        classes = spark.createDataFrame([(i, 0, v) for i, v in enumerate(vectors.tolist())], "node long, label int, embedding array<float>")
+        candidates.append(embedding_dedup._collisions(embedding_dedup._places(classes, fitted), fitted.window).count())
+    assert 0 < candidates[1] < 6 * candidates[0]  # four times the vectors; all pairs would be sixteen times as many
+
+
 def test_toxicity_reads_text_without_blanks_to_its_end(spark):
     # Characters made up for the test, without meaning.
     text = "".join(chr(0x4E00 + i * i % 500) for i in range(120))
