@@ -2,18 +2,34 @@
 
 Two steps alternate until nothing changes: every node hands its larger
 neighbours to its smallest one, then its smaller neighbours. Each step is a
-grouped minimum and a join, so a node with very many links is never gathered in
-one place, and the number of steps grows with the logarithm of the graph.
+grouped minimum and a join, both over parts of a node's links, so a node with very
+many links is never gathered in one place. The number of steps grows with the
+logarithm of the graph.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.workspace import ensure_checkpoint_dir
 
 
+#: Most parts that the links of one node are dealt over.
+PARTS = 256
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` (``node``, ``other``) with ``least``, the smallest other of each node.
+
+    Each part of a node's links has its own minimum, and only these few rows meet by node.
+    """
+    links = links.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(PARTS)))
+    parts = links.groupBy("node", "part").agg(F.min("other").alias("least"))
+    parts = parts.withColumn("least", F.min("least").over(Window.partitionBy("node")))
+    return links.join(parts, ["node", "part"]).drop("part")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of ``links``.
 
@@ -29,9 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not now[0]:
             break
         both = stars.union(stars.select("component", "node")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-        larger = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        larger = _with_least(both).where("other > node").select(F.col("other").alias("node"), F.least("least", "node").alias("other"))
+        smaller = _with_least(larger)
+        stars = smaller.select(F.col("other").alias("node"), F.col("least").alias("component")).where("node != component")
         least = larger.groupBy("node").agg(F.min("other").alias("component"))
-        smaller = larger.join(least, "node").select(F.col("other").alias("node"), "component").where("node != component")
-        stars = smaller.union(least).distinct().checkpoint()
+        stars = stars.union(least).distinct().checkpoint()
     return stars

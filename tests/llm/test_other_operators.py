@@ -133,3 +133,9 @@ def test_components_of_a_long_chain(spark):
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert {i: found[i] for i in range(1, 101)} == dict.fromkeys(range(1, 101), 0)
     assert found[201] == 200 and 300 not in found
+
+
+def test_components_of_a_node_with_many_links(spark):
+    hubs = [(7, i) for i in range(1000, 6000)] + [(i, 3) for i in range(5999, 9000)] + [(20000, 20001)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(hubs, "a long, b long")).collect()}
+    assert found == {7: 3, 20001: 20000, **dict.fromkeys(range(1000, 9000), 3)}
