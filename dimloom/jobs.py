@@ -20,7 +20,7 @@ from dimloom.operators import profile as prof
 from dimloom.operators.dedupe import flag_duplicates as _flag_duplicates
 from dimloom.operators.keyed_table import KeyedTable
 from dimloom.operators.sinks import write_clustered, write_csv_quoted, write_parquet, write_partitioned
-from dimloom.plans import hourly_star, immigration, keyed_star, lake_star, lookups, music_reports, staged_star
+from dimloom.plans import erasure, hourly_star, immigration, keyed_star, lake_star, lookups, music_reports, recommendations, staged_star
 from dimloom.plans.activity import with_start_time
 from dimloom.sources.files import read_table
 from dimloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA, conform
@@ -54,6 +54,17 @@ def _store(
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def _kept_folder(spark: SparkSession, folder: str, name: str, *sources: str) -> str:
+    """Where results over the raw tables ``sources`` are kept; another folder once their files have changed."""
+    marks = "-".join(content_mark(spark, f"{folder}/{source}.parquet") for source in sources)
+    return f"{shared_root(spark)}/dimloom/{name}-{marks}"
+
+
+def _complete_run(spark: SparkSession, kept: str) -> str | None:
+    """The path of a result in ``kept`` that was written to its end, if there is one."""
+    return next((f"{kept}/{run}" for run in child_names(spark, kept) if path_exists(spark, f"{kept}/{run}/_SUCCESS")), None)
+
+
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "song_files")
 
@@ -153,6 +164,13 @@ def top_songs(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return music_reports.top_songs(fact, songs, artists, k)
 
 
+def recommend_songs(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` songs that each listener is likeliest to play next, of those not heard yet."""
+    catalog = _catalog(spark, folder)
+    plays = keyed_star.keyed_plays(_log(spark, folder), keyed_star.keyed_songs(catalog), keyed_star.keyed_artists(catalog))
+    return recommendations.recommend_songs(plays, n)
+
+
 def plays_by_period(spark: SparkSession, folder: str, holidays: list | None = None) -> DataFrame:
     # Periods need each play's user and second, not its catalog match.
     fact = with_start_time(keyed_star.user_plays(_log(spark, folder)))
@@ -249,18 +267,39 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, report = staged_star.staged_checks(spark, _staged_tables(spark, folder))
-    return report
+    """Repeated keys of the staged star, as reported by the load that stored it.
+
+    The star is built only if neither ``staged_star_load`` nor this check has run since the raw files changed.
+    """
+    kept = _kept_folder(spark, folder, "staged_keys", "activity_log", "song_files")
+    path = _complete_run(spark, kept)
+    if path is None:
+        _, _, report = staged_star.staged_checks(spark, _staged_tables(spark, folder))
+        path = write_parquet(report, f"{kept}/{uuid4().hex}")
+    return spark.read.parquet(path)
 
 
 def staged_star_load(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "staged_star_load")
     db = "staged_" + run.rsplit("-", 1)[-1]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{run}'")
-    counts, _, _ = staged_star.staged_star_load(spark, _log(spark, folder), _catalog(spark, folder), db)
+    kept = _kept_folder(spark, folder, "staged_keys", "activity_log", "song_files")
+    counts, _, keys = staged_star.staged_star_load(spark, _log(spark, folder), _catalog(spark, folder), db)
+    write_parquet(keys, f"{kept}/{uuid4().hex}")
     return counts
 
 
+def erase_listeners(spark: SparkSession, folder: str, user_ids: list[int] | None = None) -> DataFrame:
+    """Store the raw events and the lake tables without some listeners, by default those who cancelled."""
+    log = _log(spark, folder)
+    if user_ids is None:
+        listeners = erasure.cancelled_listeners(log)
+    else:
+        listeners = spark.createDataFrame([(i,) for i in set(user_ids)], "user_id int")
+    events = read_table(spark, folder, "event_csv")
+    return erasure.erase_listeners(log, events, _catalog(spark, folder), listeners, new_run_dir(spark, "erase_listeners"))
+
+
 # ---------------------------------------------------------------- hourly star
 
 
@@ -411,13 +450,12 @@ def _stored_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
     It is built when none is stored for the event files as they are now, so a lookup reads the
     raw events only after they have changed.
     """
-    tables = f"{shared_root(spark)}/dimloom/lookups/{name}-{content_mark(spark, f'{folder}/event_csv.parquet')}"
-    for run in child_names(spark, tables):
-        if path_exists(spark, f"{tables}/{run}/_SUCCESS"):
-            return spark.read.parquet(f"{tables}/{run}")
-    path = f"{tables}/{uuid4().hex}"
-    build = getattr(lookups, name)
-    write_clustered(build(_typed_events(spark, folder), with_writes=True), path, *lookups.LAYOUTS[name])
+    kept = _kept_folder(spark, folder, f"lookups/{name}", "event_csv")
+    path = _complete_run(spark, kept)
+    if path is None:
+        path = f"{kept}/{uuid4().hex}"
+        build = getattr(lookups, name)
+        write_clustered(build(_typed_events(spark, folder), with_writes=True), path, *lookups.LAYOUTS[name])
     return spark.read.parquet(path)
 
 

@@ -148,8 +148,8 @@ def numbered_plays(log: DataFrame, songs: DataFrame, artists: DataFrame, start:
     return match_songs(sequence_ids(with_start_time(user_plays(log)), log_order(log), "songplay_id", start), songs, artists)
 
 
-def fact_columns(numbered: DataFrame) -> DataFrame:
-    """The columns of the fact, from ``numbered_plays``."""
+def fact_columns(numbered: DataFrame, *more: str) -> DataFrame:
+    """The columns of the fact, and those named in ``more``, from ``numbered_plays``."""
     return numbered.select(
         "songplay_id",
         "start_time",
@@ -160,6 +160,7 @@ def fact_columns(numbered: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *more,
     )
 
 
