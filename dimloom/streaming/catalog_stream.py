@@ -30,6 +30,8 @@ MATCH = ["song", "artist", "length"]
 """What a play and a catalog record must agree in."""
 FILE = ", file_path STRING"
 IDS = ["song_id", "artist_id"]
+BATCH_BYTES = 256 << 20
+"""Catalog files loaded at once by default: about a million records."""
 
 
 class CatalogFact:
@@ -58,6 +60,7 @@ class CatalogFact:
 
     def add_files(self, records: DataFrame) -> None:
         """Merge catalog ``records`` (with ``file_path``) and correct the plays whose match they change."""
+        records = records.checkpoint()  # opening many small files costs more than their contents, so it is done once
         before = {name: self.tables[name].read() for name in ("songs", "artists")}
         fresh, after = {}, {}
         for name, stored in before.items():
@@ -87,17 +90,22 @@ class CatalogFact:
 
 
 def stream_catalog_songplays(
-    spark: SparkSession, landing: str, fact: CatalogFact, checkpoint: str, files_per_batch: int = 1000, file_column_from_partition: bool = False
+    spark: SparkSession, landing: str, fact: CatalogFact, checkpoint: str, files_per_batch: int | None = None, file_column_from_partition: bool = False
 ) -> None:
     """Load every catalog file now in ``landing`` that no earlier run has loaded.
 
     Files hold one JSON record each. With ``file_column_from_partition`` the ``file_path``
-    value comes from a ``file_path=...`` folder name instead of the file's own path.
+    value comes from a ``file_path=...`` folder name, or from a field of the record, instead of the file's own path.
+
+    A batch of more than a few files touches every bucket of the stored tables. Small batches would rewrite
+    these again and again, the more often the more files there are. By default a batch
+    therefore takes all files that are there, up to ``BATCH_BYTES``.
     """
     schema = SONG_SCHEMA
     if file_column_from_partition:
         schema = T.StructType([*SONG_SCHEMA.fields, T.StructField("file_path", T.StringType())])
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE, "multiLine": True}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    options = {**limit, "maxFileAge": ANY_AGE, "multiLine": True}
     stream = spark.readStream.schema(schema).options(**options).json(landing)
     if not file_column_from_partition:
         stream = stream.withColumn("file_path", F.col("_metadata.file_path"))

@@ -111,6 +111,19 @@ def test_plays_follow_a_growing_catalog(spark, tmp_path):
         assert sorted(map(repr, fact.read().collect())) == sorted(map(repr, expected.collect()))
 
 
+def test_many_catalog_files_are_one_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(1001):
+        fields = {"song_id": f"s{i}", "title": "S", "artist_id": "a", "artist_name": "A", "duration": 1.0 + i, "year": 0}
+        (landing / f"{i}.json").write_text(json.dumps(fields))
+    fact = CatalogFact(spark, str(tmp_path / "fact"), buckets=2)
+    fact.store_plays(spark.createDataFrame([_line(userId="7", length=1001.0)], LOG_SCHEMA).withColumn("log_file", F.lit("f")))
+    stream_catalog_songplays(spark, str(landing), fact, str(tmp_path / "checkpoint"))
+    assert [r.song_id for r in fact.read().collect()] == ["s1000"]
+    assert len(fact.tables["songs"].versions()) == 1
+
+
 def test_key_report_is_kept_by_the_load(spark, data_dir, monkeypatch):
     folder = f"{data_dir}/odd"
     jobs.staged_star_load(spark, folder)
