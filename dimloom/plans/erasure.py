@@ -32,7 +32,12 @@ def erase_listeners(log: DataFrame, events: DataFrame, catalog: DataFrame, liste
     These are ``log_data``, ``event_data``, and ``users`` and ``songplays`` of the lake. Returns
     ``dataset``, ``rows_before``, ``removed`` and ``rows_left``. Both the lines that stay and those
     that go pass through the same builders, so the counts need no table that holds everything.
+
+    The listeners are cached while the datasets are written. Spark then knows how few they are and sends
+    them to the events, instead of moving all events to them for every dataset.
     """
+    spark = log.sparkSession
+    listeners = listeners.select("user_id").distinct().persist()
 
     def datasets(how: str) -> dict[str, DataFrame]:
         log_data, event_data = (with_user_id(raw).join(listeners, "user_id", how).select(*raw.columns) for raw in (log, events))
@@ -43,16 +48,18 @@ def erase_listeners(log: DataFrame, events: DataFrame, catalog: DataFrame, liste
             "songplays": lake_star.lake_songplays(log_data, catalog),
         }
 
-    report = None
-    erased = datasets("left_semi")
-    for name, rows in datasets("left_anti").items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        if layout := lake_star.LAYOUT.get(name):
-            write_partitioned(rows, path, layout)
-        else:
-            write_parquet(rows, path)
-        left = log.sparkSession.read.schema(rows.schema).parquet(path)
-        counts = left.agg(F.count("*").alias("rows_left")).join(erased[name].agg(F.count("*").alias("removed")))
-        part = counts.select(F.lit(name).alias("dataset"), (F.col("rows_left") + F.col("removed")).alias("rows_before"), "removed", "rows_left")
-        report = part if report is None else report.unionByName(part)
-    return report
+    try:
+        listeners.count()
+        report = []
+        erased = datasets("left_semi")
+        for name, rows in datasets("left_anti").items():
+            path = f"{out_dir.rstrip('/')}/{name}"
+            if layout := lake_star.LAYOUT.get(name):
+                write_partitioned(rows, path, layout)
+            else:
+                write_parquet(rows, path)
+            left, removed = spark.read.schema(rows.schema).parquet(path).count(), erased[name].count()
+            report.append((name, left + removed, removed, left))
+    finally:
+        listeners.unpersist()
+    return spark.createDataFrame(report, "dataset string, rows_before bigint, removed bigint, rows_left bigint")

@@ -124,6 +124,14 @@ def test_many_catalog_files_are_one_batch(spark, tmp_path):
     assert len(fact.tables["songs"].versions()) == 1
 
 
+def test_distinct_plays_shuffle_only_what_is_kept(spark):
+    lines = [_line(userId="7", status=200), _line(userId="7", status=200), _line(userId="7", status=404), _line(userId="7")]
+    users = lake_star.lake_users(spark.createDataFrame(lines, LOG_SCHEMA))
+    assert users.count() == 3
+    (compared,) = [x for x in users._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in x]
+    assert "firstName" in compared and "userAgent" not in compared
+
+
 def test_key_report_is_kept_by_the_load(spark, data_dir, monkeypatch):
     folder = f"{data_dir}/odd"
     jobs.staged_star_load(spark, folder)
