@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import time
 from datetime import datetime, timedelta, timezone
 
@@ -119,6 +120,28 @@ def test_replayed_batches_store_nothing(spark, tmp_path):
         assert spark.read.parquet(fact).count() == 3
 
 
+def test_hourly_stream_deals_the_catalog_once(spark, tmp_path, monkeypatch):
+    """Joined with a batch, the catalog is not shuffled again, and copies of a play are found where the hour is written."""
+    plans, find = [], hourly_stream._one_per_play
+
+    def kept(rows, *within):
+        found = find(rows, *within)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(hourly_stream, "_one_per_play", kept)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        _land(tmp_path / "landing", "day", "1.json", {"ts": START}, {"ts": START})
+        paths = str(tmp_path / "landing"), _catalog(spark), str(tmp_path / "fact"), str(tmp_path / "checkpoint")
+        hourly_stream.stream_hourly_songplays(spark, *paths, file_column_from_partition=True)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert hourly_stream.read_fact(spark, str(tmp_path / "fact")).count() == 1
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plans[0])
+    assert shuffles == ["hour_id", "song"]
+
+
 def test_hourly_stream_ignores_the_order_of_files(spark, tmp_path):
     files = {"a": [{"level": "paid", "ts": START}], "b": [{"level": "free", "ts": START}, {"ts": START - HOUR}]}
     results = []
