@@ -5,10 +5,10 @@ artist heard before, by that artist's share in the listener's plays and the song
 in the artist's. How often the second holds is learned: it is the weight that makes the
 first plays of the newest days likeliest, given the plays before them.
 
-No listener is compared with all songs. For one who knows k songs, the best n new ones
-lie among the n + k most played songs, or among the n + k most played songs of an artist
-heard before, where k counts the known songs of that artist. Candidates therefore grow
-with what was played, not with listeners times songs.
+No listener is compared with all songs. The best n new ones lie among the n most played
+songs that the listener does not know, or among the n most played unknown songs of an artist heard before.
+Candidates therefore grow with what was played, not with listeners times songs, and a listener who
+knows many songs has no more of them than one who knows few.
 """
 
 from __future__ import annotations
@@ -46,6 +46,17 @@ def _tastes(heard: DataFrame) -> DataFrame:
     return artists.join(listeners, "user_id").select("user_id", "artist_id", "known", (F.col("of_artist") / F.col("of_all")).alias("taste"))
 
 
+def _reach(known: DataFrame, listener: list[str], place: str, n: int) -> DataFrame:
+    """How far down the list that ``place`` numbers from 1 the first ``n`` unknown songs reach, for each ``listener``.
+
+    ``known`` holds the places of the known songs. The j-th of them has place - j unknown songs before it, so those with less
+    than ``n`` are passed on the way.
+    """
+    order = F.row_number().over(Window.partitionBy(*listener).orderBy(place))
+    passed = known.withColumn("unknown", F.col(place) - order)
+    return passed.groupBy(*listener).agg((F.count_if(F.col("unknown") < n) + n).alias("reach"), F.max("of_artist").alias("of_artist"))
+
+
 def _likelihood(weight: float) -> Column:
     return (1 - weight) * F.col("general") + weight * F.coalesce("taste", F.lit(0.0)) * F.col("within")
 
@@ -77,14 +88,19 @@ def recommend_songs(plays: DataFrame, n: int = 10) -> DataFrame:
     tastes = _tastes(heard)
     most_played = [F.desc("plays"), F.col("song_id")]
     songs = sequence_ids(_songs(heard), most_played, "place")
-    songs = songs.withColumn("artist_place", F.row_number().over(Window.partitionBy("artist_id").orderBy(*most_played)))
-
-    def places(known: str) -> Column:
-        return F.explode(F.sequence(F.lit(1), F.lit(n) + F.col(known)))
-
-    listeners = heard.groupBy("user_id").agg(F.count("*").alias("known"))
-    general = listeners.select("user_id", places("known").alias("place")).join(songs, "place").select("user_id", "song_id")
-    of_artists = tastes.select("user_id", "artist_id", places("known").alias("artist_place"))
+    artists = Window.partitionBy("artist_id")
+    songs = songs.withColumns({"artist_place": F.row_number().over(artists.orderBy(*most_played)), "of_artist": F.count("*").over(artists)})
+    # A number of parts that is asked for stays: these narrow rows would be merged into a few tasks, which then make many times as many candidates.
+    parts = int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = heard.join(songs.select("song_id", "place", "artist_place", "of_artist"), "song_id").repartition(parts, "user_id")
+
+    def places(last: Column) -> Column:
+        return F.explode(F.sequence(F.lit(1).cast("long"), last))
+
+    general = _reach(known, ["user_id"], "place", n).select("user_id", places(F.col("reach")).alias("place"))
+    general = general.join(songs, "place").select("user_id", "song_id")
+    of_artists = _reach(known, ["user_id", "artist_id"], "artist_place", n)
+    of_artists = of_artists.select("user_id", "artist_id", places(F.least("reach", "of_artist")).alias("artist_place"))
     of_artists = of_artists.join(songs, ["artist_id", "artist_place"]).select("user_id", "song_id")
     new = general.union(of_artists).distinct().join(heard, ["user_id", "song_id"], "left_anti")
     scored = new.join(songs, "song_id").join(tastes, ["user_id", "artist_id"], "left").withColumn("likelihood", _likelihood(weight))

@@ -60,6 +60,13 @@ def test_suggestions_end_with_the_catalog(spark):
     assert recommendations.recommend_songs(few.limit(0)).count() == 0
 
 
+def test_candidates_do_not_grow_with_known_songs(spark):
+    """Songs known far down the list are not passed on the way to the first unknown ones."""
+    known = [(1, place, 99) for place in (1, 2, 4, *range(40, 90))] + [(2, place, 99) for place in range(1, 30)]
+    reach = recommendations._reach(spark.createDataFrame(known, "user_id int, place long, of_artist long"), ["user_id"], "place", 3)
+    assert {r.user_id: r.reach for r in reach.collect()} == {1: 6, 2: 32}
+
+
 def _line(**fields):
     return {f.name: None for f in LOG_SCHEMA.fields} | {"page": "NextSong", "song": "S", "artist": "A", "length": 1.0, "ts": 1551400000000} | fields
 
