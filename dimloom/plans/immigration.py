@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.numbers import number_text, truncate_to_int, truncate_toward_zero
@@ -194,16 +194,23 @@ def build_model(
     return tables, rejected
 
 
-def write_model(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each table with its partition layout; returns stored name -> path."""
+def write_model(tables: dict[str, DataFrame], out_dir: str, counts: dict[str, int] | None = None) -> dict[str, str]:
+    """Write each table with its partition layout; returns stored name -> path.
+
+    ``counts`` is told the rows of each stored table. Partitioned ones are counted while they are
+    written, as reading them again would open a file in every folder.
+    """
     paths = {}
     for builder, df in tables.items():
         stored, layout = TABLES[builder]
         path = f"{out_dir.rstrip('/')}/{stored}"
+        written = Observation() if layout and counts is not None else None
         if layout:
-            write_partitioned(df, path, layout)
+            write_partitioned(df, path, layout, written=written)
         else:
             write_parquet(df, path)
+        if counts is not None:
+            counts[stored] = written.get.get("rows", 0) if written else df.sparkSession.read.schema(df.schema).parquet(path).count()
         paths[stored] = path
     return paths
 
@@ -278,10 +285,12 @@ def immigration_load(
     reports = {k: spark.createDataFrame(v.collect(), v.schema) for k, v in reports.items()}
     tables, rejected = build_model(records, airports, demographics, temperatures)
     write_parquet(rejected, f"{out_dir.rstrip('/')}/rejected")
-    paths = write_model(tables, out_dir)
-    stored = read_model(spark, tables, paths)
+    counts: dict[str, int] = {}
+    write_model(tables, out_dir, counts)
+    stored = {TABLES[builder][0]: table for builder, table in tables.items()}
     reports["schemas"] = report_schemas(stored)
-    reports["shapes"] = report_shapes(stored)
+    shapes = [(name, counts[name], len(table.columns)) for name, table in stored.items()]
+    reports["shapes"] = spark.createDataFrame(shapes, "table_name string, rows bigint, columns int")
     for name, report in reports.items():
         write_parquet(report.coalesce(1), f"{out_dir.rstrip('/')}/reports/{name}")
     shapes = spark.read.parquet(f"{out_dir.rstrip('/')}/reports/shapes").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom.operators.sinks import write_clustered, write_csv_quoted, write_partitioned
+from dimloom.plans import immigration
 from dimloom.sources import scan_csv_dir, scan_log_json, scan_recursive, scan_song_json, stage_json_auto, stage_json_paths
 
 
@@ -120,3 +121,13 @@ def test_json_documents_and_inferred_lines(spark):
         fh.write('{"ts": 1, "page": "NextSong"}\n{"ts": 2, "page": "Home"}\n')
     lines = scan_json_inferred(spark, os.path.join(root, "log.json"))
     assert dict(lines.dtypes)["ts"] == "bigint" and lines.count() == 2
+
+
+def test_model_tables_are_counted_while_they_are_written(spark, tmp_path):
+    times = spark.createDataFrame([(f"2000-0{m}-01", "2000", f"0{m}", m) for m in (1, 1, 2)], "datetime string, year string, month string, time_id long")
+    airlines = spark.createDataFrame([("AA", "1", 0), (None, None, 1)], "airline string, flight_num string, airline_id long")
+    tables = {"temperature_time": times, "temperature_dim": times.where("month = '09'"), "airline_dim": airlines}
+    counts = {}
+    paths = immigration.write_model(tables, str(tmp_path), counts)
+    assert counts == {"time": 3, "temperature": 0, "airline": 2}
+    assert spark.read.parquet(paths["time"]).count() == 3
