@@ -1,5 +1,6 @@
 """Loads that must not lose, round or miscount rows."""
 
+import gzip
 import json
 import os
 import re
@@ -7,6 +8,7 @@ import time
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom import jobs
@@ -18,7 +20,7 @@ from dimloom.plans.staged_star import staging_events_from_json
 from dimloom.sources.files import read_table
 from dimloom.sources.schemas import LOG_SCHEMA, SONG_SCHEMA
 from dimloom.sources.staging import stage_json_paths
-from dimloom.streaming import hourly_stream
+from dimloom.streaming import hourly_stream, log_stream
 from dimloom.streaming.log_stream import read_fact, stream_log_songplays
 
 PLAY = {"page": "NextSong", "userId": "7", "sessionId": 1, "level": "free", "song": "S", "artist": "A", "length": 1.0, "ts": 1551400000000}
@@ -110,6 +112,26 @@ def test_stream_knows_the_lines_of_a_log_file(spark, tmp_path):
         assert read_fact(spark, paths[0]).count() == stored
 
 
+def test_large_compressed_log_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_stream, "TASK_BYTES", 100, raising=False)
+    catalog, landing = _catalog(spark), tmp_path / "landing" / "log_file=day"
+    landing.mkdir(parents=True)
+    # Made-up lines: a repeated one, one with a field of the wrong type, two plays in one line, and some that hold no play.
+    lines = [json.dumps(PLAY | {"ts": START + 1000 * i}) for i in range(500)]
+    odd = [lines[0], json.dumps(PLAY | {"length": "long"}), json.dumps([PLAY, PLAY]), "", "null", '{"page": "NextSong"', '{"page": "Home"}']
+    paths = keyed_star.keyed_songs(catalog), keyed_star.keyed_artists(catalog), str(tmp_path / "fact"), str(tmp_path / "checkpoint")
+    for name in ("1", "2"):  # the second file offers the same lines again
+        (landing / f"{name}.json.gz").write_bytes(gzip.compress("\n".join(lines + odd).encode()))
+        stream_log_songplays(spark, str(tmp_path / "landing"), *paths, file_column_from_partition=True)
+        rows = read_fact(spark, paths[2]).collect()
+        assert len(rows) == 504 and sum(r.song_id == "SO1" for r in rows) == 503
+    text = spark.read.text(str(landing / "1.json.gz")).withColumn("log_file", F.lit("day"))
+    assert text.rdd.getNumPartitions() == 1
+    size = (landing / "1.json.gz").stat().st_size
+    parsed = log_stream.parse_lines(text, size, size).select(F.spark_partition_id()).distinct().count()
+    assert parsed > 1 or spark.sparkContext.defaultParallelism == 1
+
+
 def test_replayed_batches_store_nothing(spark, tmp_path):
     landing, fact = tmp_path / "landing", str(tmp_path / "fact")
     _land(landing, "day", "1.json", {"ts": START}, {"ts": START, "sessionId": 8}, {"ts": START + HOUR, "location": None})
